@@ -149,7 +149,7 @@ def pending_party_rows(tables: dict[str, DataFrame], as_of: str | dt.date, days:
         tables["name_vault"], tables["tax_id_vault"],
     ).select("party_id", "name", "tax_id", "requested_amount",
              F.col("customer_id").alias("known_customer_id"), "is_customer")
-    rows = rows.join(people, "party_id", "left")
+    rows = rows.join(people, "party_id", "left").withColumnRenamed("notes", "extraction_notes")
     return rows.withColumn("notice_type", label_notice_type(F.col("type")))
 
 
