@@ -197,4 +197,7 @@ def decide(df: DataFrame, threshold: float = NEGLIGIBLE_BELOW) -> DataFrame:
         out.withColumn("confidence", F.when(chosen, F.lit(HIGH)).otherwise(F.lit(LOW)))
         .withColumn("error", ~chosen)
         .withColumn("restriction", (F.col("code") == "1") & F.coalesce(F.col("restricted"), F.lit(False)))
+        .withColumn("source", F.lit("deterministic"))
+        .withColumn("notes", F.lit(""))
+        .withColumn("parse_error", F.lit(False))
     )

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 SEP = " | "
 TARGET_PCT = 98.0
@@ -83,7 +84,7 @@ def gestalt_ratio(a: str, b: str, autojunk: bool = True) -> float:
     return difflib.SequenceMatcher(None, a, b, autojunk=autojunk).ratio()
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([gestalt_ratio(x or "", y or "") for x, y in zip(a, b)], dtype="float64")
 

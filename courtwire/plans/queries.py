@@ -17,7 +17,9 @@ from courtwire.functions import text as tx
 from courtwire.operators import enrich as en
 from courtwire.operators import intake as it
 from courtwire.operators import letters as lt
+from courtwire.operators import monitor as mo
 from courtwire.operators import rules as ru
+from courtwire.operators import shadow as sh
 from courtwire.plans.decisions import decision_rows
 from courtwire.sources import tables as tb
 
@@ -392,3 +394,113 @@ def letter_fields_q(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataF
     f = lt.letter_fields(_notice_groups(spark, base), as_of)
     return f.select("notice_id", "letter_date", "notice_no", "case_no", "court", "organ", "lead_name", "id_kind",
                     "formatted_id", "layout", "letter_name")
+
+
+# ---------------------------------------------------------------- ledger, monitoring, shadow
+
+def _ledger(spark: SparkSession, base: str) -> DataFrame:
+    return tb.read_table(spark, base, "ledger")
+
+
+def read_ledger_q(spark: SparkSession, base: str) -> DataFrame:
+    led = _ledger(spark, base)
+    text = tb.ledger_as_text(led)
+    missing = [c for c in tb.LEDGER_REPORT_COLUMNS if c not in led.columns]
+    return text.select(
+        "trace_id", "notice_id", "status", "code", "rule_code",
+        F.array(*[F.lit(c) for c in missing]).cast("array<string>").alias("missing_columns"),
+    )
+
+
+def run_records_q(spark: SparkSession, base: str) -> DataFrame:
+    return mo.run_records(_ledger(spark, base))
+
+
+def run_totals_q(spark: SparkSession, base: str) -> DataFrame:
+    return mo.run_totals(mo.run_records(_ledger(spark, base)))
+
+
+def duration_stats_q(spark: SparkSession, base: str) -> DataFrame:
+    return mo.duration_stats(mo.run_records(_ledger(spark, base)))
+
+
+def errors_by_category_q(spark: SparkSession, base: str) -> DataFrame:
+    return mo.errors_by_category(mo.run_records(_ledger(spark, base)))
+
+
+def slo_report_q(spark: SparkSession, base: str) -> DataFrame:
+    return mo.slo_report(mo.run_records(_ledger(spark, base)))
+
+
+def run_health_q(spark: SparkSession, base: str) -> DataFrame:
+    return mo.run_health(mo.run_records(_ledger(spark, base)))
+
+
+def retry_gate_q(spark: SparkSession, base: str) -> DataFrame:
+    return mo.retry_gate(mo.run_totals(mo.run_records(_ledger(spark, base))))
+
+
+def retry_queue_q(spark: SparkSession, base: str) -> DataFrame:
+    records = mo.run_records(_ledger(spark, base))
+    return mo.retry_queue(records, mo.retry_gate(mo.run_totals(records)))
+
+
+def run_summary_q(spark: SparkSession, base: str) -> DataFrame:
+    return mo.run_summary(mo.run_records(_ledger(spark, base)))
+
+
+def notification_outbox_q(spark: SparkSession, base: str) -> DataFrame:
+    return mo.notification_outbox(mo.run_records(_ledger(spark, base)))
+
+
+def _ledger_parties(spark: SparkSession, base: str) -> DataFrame:
+    return sh.explode_ledger(tb.ledger_as_text(_ledger(spark, base)))
+
+
+def explode_ledger_q(spark: SparkSession, base: str) -> DataFrame:
+    return _ledger_parties(spark, base).select(
+        "row_no", "party_no", "notice_id", "name", "code", "rule_code", "rule_source", "rule_confidence",
+        "text", "rule_text")
+
+
+def score_agreement_q(spark: SparkSession, base: str) -> DataFrame:
+    return sh.score_agreement(_ledger_parties(spark, base)).select("row_no", "party_no", "code_match", "similarity")
+
+
+def agreement_rate_q(spark: SparkSession, base: str) -> DataFrame:
+    parties = _ledger_parties(spark, base).withColumn(
+        "run_date", F.expr("try_cast(substring(started_at, 1, 10) as date)"))
+    return sh.agreement_rate(parties, ["run_date"]).select(
+        "run_date", "total", "comparable", "skipped", "matches", "match_pct", "passed", "low_count")
+
+
+def shadow_report_q(spark: SparkSession, base: str) -> DataFrame:
+    return sh.agreement_rate(_ledger_parties(spark, base), round_pct=2).select(
+        "total", "comparable", "skipped", "matches", "match_pct", "passed", "low_count")
+
+
+def decision_distribution_q(spark: SparkSession, base: str) -> DataFrame:
+    return sh.decision_distribution(_ledger_parties(spark, base))
+
+
+def confusion_matrix_q(spark: SparkSession, base: str) -> DataFrame:
+    return sh.confusion_matrix(_ledger_parties(spark, base))
+
+
+def top_divergences_q(spark: SparkSession, base: str) -> DataFrame:
+    return sh.top_divergences(_ledger_parties(spark, base))
+
+
+def parse_model_responses_q(spark: SparkSession, base: str) -> DataFrame:
+    return sh.parse_model_replies(_ledger(spark, base)).select("row_no", "item_no", "code", "parse_error")
+
+
+def clean_responses_q(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned letter paragraphs of every recorded party response."""
+    parties = sh.explode_ledger(tb.ledger_as_text(_ledger(spark, base)), extra=["code_name"])
+    return parties.select(
+        "row_no", "party_no", "text", tx.clean_response(F.col("text")).alias("cleaned"))
+
+
+def retry_failed_notices_q(spark: SparkSession, base: str) -> DataFrame:
+    return mo.latest_run_queue(mo.run_records(_ledger(spark, base)))

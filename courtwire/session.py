@@ -29,6 +29,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "court
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("COURTWIRE_DRIVER_MEMORY", "8g"))
     )
     for k, v in RECOMMENDED.items():

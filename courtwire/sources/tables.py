@@ -148,3 +148,13 @@ def ingest_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def drop_replays(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Distinct rows of every table (replayed rows are exact copies)."""
     return {n: df.dropDuplicates() for n, df in tables.items()}
+
+
+def ledger_as_text(ledger: DataFrame) -> DataFrame:
+    """The 42 ledger columns as text, a null cell (or a missing column) as ''."""
+    cols = []
+    for c in LEDGER_COLUMNS:
+        value = F.col(c).cast("string") if c in ledger.columns else F.lit(None).cast("string")
+        cols.append(F.coalesce(value, F.lit("")).alias(c))
+    extra = [c for c in ledger.columns if c not in LEDGER_COLUMNS]
+    return ledger.select(*cols, *extra)
