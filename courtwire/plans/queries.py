@@ -20,6 +20,7 @@ from courtwire.operators import letters as lt
 from courtwire.operators import monitor as mo
 from courtwire.operators import rules as ru
 from courtwire.operators import shadow as sh
+from courtwire.plans import jobs
 from courtwire.plans.decisions import decision_rows
 from courtwire.sources import tables as tb
 
@@ -502,5 +503,27 @@ def clean_responses_q(spark: SparkSession, base: str) -> DataFrame:
         "row_no", "party_no", "text", tx.clean_response(F.col("text")).alias("cleaned"))
 
 
-def retry_failed_notices_q(spark: SparkSession, base: str) -> DataFrame:
-    return mo.latest_run_queue(mo.run_records(_ledger(spark, base)))
+
+# ---------------------------------------------------------------- whole jobs
+
+def _run_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    return _tables(spark, base, tb.INTAKE_TABLES + tb.LOOKUP_TABLES + ["ledger"])
+
+
+def answer_notices_batch_q(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = RUN_DAYS,
+                           run_id: str = "r1") -> DataFrame:
+    t = _run_tables(spark, base)
+    out = jobs.new_run_folder(spark, "batch")
+    return jobs.answer_notices(spark, t, out, as_of, days, run_id, ledger=t["ledger"])
+
+
+def answer_notices_dry_run_q(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = RUN_DAYS,
+                             run_id: str = "r1") -> DataFrame:
+    t = _tables(spark, base, tb.INTAKE_TABLES + tb.LOOKUP_TABLES)
+    return jobs.answer_notices(spark, t, "", as_of, days, run_id, dry_run=True)
+
+
+def retry_failed_notices_q(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    t = _run_tables(spark, base)
+    out = jobs.new_run_folder(spark, "retry")
+    return jobs.retry_failed(spark, t, t["ledger"], out, as_of, run_id="retry")
