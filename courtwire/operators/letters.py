@@ -26,7 +26,7 @@ PARTY_FIELDS = [
     "non_customer", "routing_status", "customer_status", "credit_lookup", "rule_code", "rule_code_name",
     "rule_text", "rule_source", "rule_confidence", "rule_reason", "code_match", "similarity",
     "shard", "customer_id", "account_lookup", "account_status", "available", "pocket_names",
-    "credit_status", "asset_total", "freeze_count", "branch", "account_number",
+    "credit_status", "asset_total", "freeze_count", "branch", "account_number", "label", "cleaned",
 ]
 HEADER_FIELDS = ["extraction_id", "case_no", "notice_no", "court", "organ", "notice_type", "received_at",
                  "requests", "items"]
@@ -139,8 +139,20 @@ def letter_fields(groups: DataFrame, as_of: str | dt.date) -> DataFrame:
     )
 
 
+def party_paragraphs(rows: DataFrame) -> DataFrame:
+    """Add each party row's letter ``label`` and ``cleaned`` response text.
+
+    Computed once per party row, before grouping, so composing a letter only
+    joins ready strings instead of repeating the text clean-up inside every
+    array lambda.
+    """
+    return rows.withColumn("label", party_label(F.struct("name", "tax_id"))).withColumn(
+        "cleaned", tx.clean_response(F.col("text"), F.col("code_name"))
+    )
+
+
 def _cleaned(p: Column) -> Column:
-    return tx.clean_response(p["text"], p["code_name"])
+    return p["cleaned"]
 
 
 def compose_body(parties: Column, layout: Column) -> Column:
@@ -152,7 +164,7 @@ def compose_body(parties: Column, layout: Column) -> Column:
     non-customer.
     """
     def intro(p: Column) -> Column:
-        return F.concat(F.lit("Quanto a "), party_label(p), F.lit(", informamos que "), _cleaned(p))
+        return F.concat(F.lit("Quanto a "), p["label"], F.lit(", informamos que "), _cleaned(p))
 
     first = F.get(parties, 0)
     rest = F.slice(parties, 2, 1 << 20)
@@ -164,7 +176,7 @@ def compose_body(parties: Column, layout: Column) -> Column:
             F.array(_cleaned(F.get(customers, 0))),
             F.transform(F.slice(customers, 2, 1 << 20), intro),
             F.array(F.concat(
-                F.lit("Quanto a "), F.array_join(F.transform(others, party_label), " e "),
+                F.lit("Quanto a "), F.array_join(F.transform(others, lambda p: p["label"]), " e "),
                 F.lit(", não localizamos relacionamento com esta instituição."),
             )),
         ),
@@ -181,7 +193,7 @@ def compose_letters(groups: DataFrame, as_of: str | dt.date) -> DataFrame:
     """Letter fields plus ``body`` and the ``bold`` labels (one per party)."""
     f = letter_fields(groups, as_of)
     return f.withColumn("body", compose_body(F.col("parties"), F.col("layout"))).withColumn(
-        "bold", F.transform("parties", party_label)
+        "bold", F.transform("parties", lambda p: p["label"])
     )
 
 

@@ -68,7 +68,7 @@ def decide_notices(tables: dict[str, DataFrame], as_of: str | dt.date, days: int
     deduped = it.dedupe_parties(pending)
     decided = decision_rows(tables, as_of, days, targets, credentials_ok=credentials_ok, pending=deduped)
     routed = inf.route_decisions(render_responses(decided, bank=bank), mode, predict)
-    groups = lt.group_notices(routed)
+    groups = lt.group_notices(lt.party_paragraphs(routed))
     status = lt.notice_status(F.col("parties"))
     notices = groups.withColumn("_raw_case_no", F.col("case_no")).withColumn("status", status).withColumn(
         "error_category", lt.categorize_errors(F.col("status"), F.col("parties"))
@@ -80,7 +80,7 @@ def decide_notices(tables: dict[str, DataFrame], as_of: str | dt.date, days: int
         F.transform("parties", lambda p: p["code"]).alias("codes"),
         F.size("parties").alias("party_count"),
         F.concat(F.lit("CR-"), F.trim(F.col("_raw_case_no")), F.lit("-"), F.col("notice_type")).alias("_name"),
-        ~F.exists("parties", lambda p: p["code"] == "0").alias("sendable"),
+        (~F.exists("parties", lambda p: p["code"] == "0")).alias("sendable"),
         tx.trace_label(F.lit(run_id), F.col("notice_id")).alias("trace_id"),
         F.regexp_replace(F.trim(F.col("_raw_case_no")), "[^0-9A-Za-z.-]", "_").alias("case_folder"),
     ).drop("letter_name", "_raw_case_no").withColumnRenamed("_name", "letter_name")
