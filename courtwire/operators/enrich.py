@@ -367,17 +367,47 @@ def attach_products(df: DataFrame, products: DataFrame) -> DataFrame:
     return j
 
 
+def trust_known_customers(resolved: DataFrame, known: DataFrame) -> DataFrame:
+    """Legacy variant: a customer id already known at intake wins over the registry.
+
+    ``known`` holds ``party_id`` and ``known_customer_id``; where the latter is
+    set, the party counts as a resolved customer whatever routing found.
+    """
+    j = resolved.join(known.select("party_id", "known_customer_id"), "party_id", "left")
+    has_known = F.col("known_customer_id").isNotNull()
+    return j.withColumn("customer_status", F.when(has_known, F.lit(OK)).otherwise(F.col("customer_status"))) \
+        .withColumn("customer_id", F.coalesce(F.col("known_customer_id"), F.col("customer_id"))) \
+        .drop("known_customer_id")
+
+
+def drop_cancelled(products: DataFrame) -> DataFrame:
+    """Legacy variant: ignore cancelled cards and freezes in the product snapshot."""
+    cards = F.filter("cards", lambda c: F.coalesce(F.lower(c["status"]) != "cancelled", F.lit(True)))
+    freezes = F.filter("freezes", lambda f: F.coalesce(F.lower(f["status"]) != "cancelled", F.lit(True)))
+    return products.withColumn("cards", cards).withColumn("freezes", freezes) \
+        .withColumn("card_count", F.size("cards")) \
+        .withColumn("card_last4", F.transform("cards", lambda c: c["last4"])) \
+        .withColumn("freeze_count", F.size("freezes"))
+
+
 def enrich_parties(parties: DataFrame, tax_id_vault: DataFrame, lookups: dict[str, DataFrame],
                    as_of: str | dt.date, credentials_ok: bool = True,
-                   products: DataFrame | None = None) -> DataFrame:
+                   products: DataFrame | None = None, trust_known_id: bool = False) -> DataFrame:
     """Chain routing, customer, account, balance and product lookups for each party.
 
     One output row per input party. Joins on ``customer_id`` (account and
     products) run back to back so they share one shuffle of the party side.
+    ``trust_known_id`` is the legacy behaviour: the intake customer id is
+    used as is and cancelled cards and freezes are ignored.
     """
     people = party_people(parties, tax_id_vault)
     routed = route_parties(people, lookups["directory"], credentials_ok)
     resolved = resolve_customers(routed, lookups["registry"])
+    if trust_known_id:
+        known = parties.select("party_id", F.col("customer_id").alias("known_customer_id"))
+        resolved = trust_known_customers(resolved, known)
+        if products is None:
+            products = drop_cancelled(customer_products(lookups["product_replies"]))
     accounted = attach_account(resolved, lookups["accounts"])
     if products is None:
         products = customer_products(lookups["product_replies"])

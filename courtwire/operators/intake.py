@@ -132,16 +132,20 @@ def intake_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return join_intake(tables["extractions"], tables["submissions"], tables["notices"])
 
 
-def pending_party_rows(tables: dict[str, DataFrame], as_of: str | dt.date, days: int = 3,
+def pending_party_rows(tables: dict[str, DataFrame], as_of: str | dt.date, days: int | None = 3,
                        targets: DataFrame | list[str] | None = None) -> DataFrame:
     """The intake query without its final sort: one row per pending (notice, party).
 
-    ``targets`` replaces the look-back filter when given. The result carries
+    ``targets`` replaces the look-back filter when given; ``days=None`` drops
+    the look-back (every eligible row counts). The result carries
     every intake column later steps need; Catalyst prunes whatever a caller
     does not select.
     """
     rows = eligible_notices(intake_rows(tables))
-    rows = target_cases(rows, targets) if targets is not None else lookback_filter(rows, as_of, days)
+    if targets is not None:
+        rows = target_cases(rows, targets)
+    elif days is not None:
+        rows = lookback_filter(rows, as_of, days)
     rows = latest_triage(rows, ["notice_id", "party_id"], ["party_seq"])
     people = detokenize(
         tables["parties"].select("party_id", "name_hash", "tax_id_hash", "requested_amount",

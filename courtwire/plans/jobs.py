@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtwire.functions import text as tx
+from courtwire.operators import enrich as en
 from courtwire.operators import inference as inf
 from courtwire.operators import intake as it
 from courtwire.operators import letters as lt
 from courtwire.operators import monitor as mo
+from courtwire.operators import rules as ru
 from courtwire.operators.ledger import ledger_rows
 from courtwire.operators.render import render_responses
 from courtwire.plans.decisions import decision_rows
@@ -57,12 +59,15 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 def decide_notices(tables: dict[str, DataFrame], as_of: str | dt.date, days: int = 3, run_id: str = "r1",
                    mode: str = "deterministic", predict: inf.Predict | None = None,
                    targets: DataFrame | list[str] | None = None, ledger: DataFrame | None = None,
-                   bank: str = "999", credentials_ok: bool = True) -> DataFrame:
+                   bank: str = "999", credentials_ok: bool = True,
+                   pending: DataFrame | None = None) -> DataFrame:
     """The lazy notice-level plan of one run: one row per notice with its decided parties.
 
     ``ledger`` (when given) removes notices already answered with success.
+    ``pending`` replaces the intake query with given pending party rows.
     """
-    pending = it.pending_party_rows(tables, as_of, days, targets)
+    if pending is None:
+        pending = it.pending_party_rows(tables, as_of, days, targets)
     if ledger is not None:
         pending = it.skip_completed(pending, ledger)
     deduped = it.dedupe_parties(pending)
@@ -147,3 +152,32 @@ def retry_failed(spark: SparkSession, tables: dict[str, DataFrame], ledger: Data
         answer_notices(spark, tables, out_dir, as_of, run_id=run_id, targets=queue.select("case_no"),
                        ledger=ledger, **kwargs)
     return queue
+
+
+def legacy_case_run(tables: dict[str, DataFrame], as_of: str | dt.date, predict: inf.Predict,
+                    days: int = 12, attempts: int = 2, bank: str = "999") -> DataFrame:
+    """The deprecated per-case run: first party only, intake customer id trusted, model decides.
+
+    One row per (extraction, notice) of the legacy flat view. The party is
+    enriched with the customer id known at intake (cancelled cards and
+    freezes ignored), the rules only supply the model's suggested code, and
+    the model's reply is authoritative. A failed or unparsable reply makes
+    that case an error row. The letter name is the notice number, or the
+    first 8 characters of the notice id when the number is missing.
+    """
+    cases = it.first_party_cases(tables, as_of, days)
+    wanted = cases.select("party_id").where(F.col("party_id").isNotNull())
+    parties = tables["parties"].join(wanted, "party_id", "left_semi")
+    enriched = en.enrich_parties(parties, tables["tax_id_vault"], tables, as_of, trust_known_id=True)
+    rows = cases.drop("known_customer_id").join(enriched.drop("tax_id"), "party_id", "left")
+    decided = render_responses(ru.decide(rows), bank=bank)
+    routed = inf.route_decisions(decided, "llm", predict, attempts)
+    number = tx.fill_missing(F.trim(F.col("notice_no")))
+    return routed.select(
+        "extraction_id", "notice_id", "case_no", "notice_type", "party_id",
+        tx.mask_identifier(F.col("tax_id")).alias("masked_tax_id"),
+        "code", "code_name", "source",
+        F.when(F.col("error"), F.lit(lt.FAILED)).otherwise(F.lit(lt.SUCCESS)).alias("status"),
+        F.when(number != tx.MISSING, number).otherwise(F.substring("notice_id", 1, 8)).alias("letter_name"),
+        tx.long_date(F.lit(it.as_date(as_of).isoformat()).cast("date"), zero_pad_day=True).alias("letter_date"),
+    )

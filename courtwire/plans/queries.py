@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from courtwire.functions import text as tx
 from courtwire.operators import enrich as en
+from courtwire.operators import inference as inf
 from courtwire.operators import intake as it
 from courtwire.operators import letters as lt
 from courtwire.operators import monitor as mo
 from courtwire.operators import rules as ru
 from courtwire.operators import shadow as sh
+from courtwire.operators.ledger import ledger_rows
+from courtwire.operators.render import addenda, position_statement, render_responses
 from courtwire.plans import jobs
 from courtwire.plans.decisions import decision_rows
 from courtwire.sources import tables as tb
@@ -527,3 +530,83 @@ def retry_failed_notices_q(spark: SparkSession, base: str, as_of: str = AS_OF) -
     t = _run_tables(spark, base)
     out = jobs.new_run_folder(spark, "retry")
     return jobs.retry_failed(spark, t, t["ledger"], out, as_of, run_id="retry")
+
+
+# ---------------------------------------------------------------- responses and letters
+
+def _rendered(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = SPAN_DAYS) -> DataFrame:
+    return render_responses(_decided(spark, base, as_of, days))
+
+
+def render_responses_q(spark: SparkSession, base: str) -> DataFrame:
+    """Response text of every decided pending party, from its code's template."""
+    return _rendered(spark, base).select("notice_id", "party_id", "code", "code_name", "render_error", "text")
+
+
+def position_statements_q(spark: SparkSession, base: str) -> DataFrame:
+    """Position statement of every pending transfer party."""
+    d = _decided(spark, base).where(F.col("notice_type") == it.TRANSFER)
+    return d.select("notice_id", "party_id", "code",
+                    position_statement(F.col("combined_balance"), F.col("credit_balances"),
+                                       F.col("assets")).alias("statement"))
+
+
+def append_addenda_q(spark: SparkSession, base: str, bank: str = en.DEFAULT_BANK) -> DataFrame:
+    """Paragraphs added after each party's response: restriction note and bank details."""
+    d = _decided(spark, base)
+    extras = addenda(F.col("restriction"), F.col("wants_bank_details"), F.lit(bank), F.col("branch"),
+                     F.col("account_number"))
+    return d.select("notice_id", "party_id", "code", "restriction", "wants_bank_details", extras.alias("addenda"))
+
+
+def _letter_groups(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = SPAN_DAYS) -> DataFrame:
+    decided = it.dedupe_parties(_decided(spark, base, as_of, days))
+    routed = inf.route_decisions(render_responses(decided), "deterministic")
+    return lt.group_notices(lt.party_paragraphs(routed))
+
+
+def compose_letters_q(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Letter body of every pending notice under its layout."""
+    letters = lt.compose_letters(_letter_groups(spark, base), as_of)
+    return letters.select("notice_id", "layout", "lead_name", F.size("parties").alias("party_count"), "body", "bold")
+
+
+def merge_templates_q(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Merged letter document of every pending notice with its bold spans."""
+    merged = lt.merge_templates(lt.compose_letters(_letter_groups(spark, base), as_of))
+    return merged.select("notice_id", "letter_name", "document", "bold_spans")
+
+
+def ledger_rows_q(spark: SparkSession, base: str, as_of: str = AS_OF, run_id: str = "r1") -> DataFrame:
+    """The flat 42-column ledger row of every pending notice, as a run would record it."""
+    t = _tables(spark, base, tb.INTAKE_TABLES + tb.LOOKUP_TABLES)
+    plan = jobs.decide_notices(t, as_of, SPAN_DAYS, run_id)
+    stamped = plan.withColumn("letter_url", F.lit(None).cast("string")).withColumn(
+        "started_at", F.lit(f"{as_of}T00:00:00Z")).withColumn(
+        "finished_at", F.lit(f"{as_of}T00:00:00Z")).withColumn("duration_secs", F.lit(0.0))
+    return ledger_rows(stamped)
+
+
+# ---------------------------------------------------------------- model path
+
+def model_requests_q(spark: SparkSession, base: str) -> DataFrame:
+    """JSON context of every pending party for the model."""
+    return inf.model_requests(_rendered(spark, base))
+
+
+def score_requests_q(spark: SparkSession, base: str) -> DataFrame:
+    """Raw replies of the baseline model for every pending party context."""
+    return inf.score_requests(inf.model_requests(_rendered(spark, base)), inf.rule_hint_model)
+
+
+def route_decisions_q(spark: SparkSession, base: str, mode: str = "hybrid") -> DataFrame:
+    """Authoritative decision per pending party in hybrid mode, with the rule trace kept."""
+    routed = inf.route_decisions(_rendered(spark, base), mode, inf.rule_hint_model)
+    return routed.select("notice_id", "party_id", "code", "confidence", "source", "error", "rule_code",
+                         "rule_source", "code_match", "similarity")
+
+
+def legacy_case_run_q(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = BACKLOG_DAYS) -> DataFrame:
+    """The deprecated per-case run with the baseline model."""
+    return jobs.legacy_case_run(_tables(spark, base, tb.INTAKE_TABLES + tb.LOOKUP_TABLES), as_of,
+                                inf.rule_hint_model, days)
