@@ -100,7 +100,10 @@ def similarity(rows: DataFrame, first: str = "text", second: str = "rule_text",
     need = (F.col("_a") != F.col("_b")) & (F.col("_a") != "") & (F.col("_b") != "")
     pairs = keyed.where(need).select("_a", "_b").distinct()
     scored = pairs.withColumn("_s", _ratio_udf(F.col("_a"), F.col("_b")))
-    j = keyed.join(scored, ["_a", "_b"], "left")
+    # Only rows that need a score take part in the join; equal or one-sided
+    # pairs (most rows when model and rules agree) never shuffle on their text.
+    j = keyed.where(need).join(scored, ["_a", "_b"], "left").unionByName(
+        keyed.where(~need).withColumn("_s", F.lit(None).cast("double")))
     value = F.when(F.col("_a") == F.col("_b"), F.lit(1.0)).when((F.col("_a") == "") | (F.col("_b") == ""), F.lit(0.0)).otherwise(
         F.col("_s")
     )
