@@ -100,8 +100,9 @@ def answer_notices(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
     Writes: ``letters`` (one JSON letter per notice, a folder per case),
     ``ledger`` (one row per notice attempt, partitioned by run), ``summaries``
     (one document per run day, replaced by a later run that day) and
-    ``outbox``. A dry run skips the completed-notice check and writes nothing.
-    Returns one row per answered notice.
+    ``outbox``. A dry run skips the completed-notice check and writes nothing;
+    a run with nothing pending writes nothing either. Returns one row per
+    answered notice.
     """
     started = dt.datetime.now(dt.timezone.utc)
     plan = decide_notices(tables, as_of, days, run_id, mode, predict, targets,
@@ -116,7 +117,9 @@ def answer_notices(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
     elapsed = time.time() - t0
     finished = dt.datetime.now(dt.timezone.utc)
     count = done.count()
-    per_notice = elapsed / count if count else 0.0
+    if count == 0:
+        return done.select(*RESULT_COLUMNS)
+    per_notice = elapsed / count
 
     letters_dir = os.path.join(out_dir, "letters")
     letters = done.select(
