@@ -401,10 +401,27 @@ def enrich_parties(parties: DataFrame, tax_id_vault: DataFrame, lookups: dict[st
     used as is and cancelled cards and freezes are ignored.
     """
     people = party_people(parties, tax_id_vault)
+    if trust_known_id:
+        people = people.join(parties.select("party_id", "customer_id"), "party_id", "left")
+    return enrich_people(people, lookups, as_of, credentials_ok, products, trust_known_id)
+
+
+def enrich_people(people: DataFrame, lookups: dict[str, DataFrame], as_of: str | dt.date,
+                  credentials_ok: bool = True, products: DataFrame | None = None,
+                  trust_known_id: bool = False) -> DataFrame:
+    """The lookup chain over rows that already carry a clear ``tax_id``.
+
+    Any row grain works (a party, or a notice's party row); each row gets its
+    own lookups and no row is added or dropped. With ``trust_known_id`` the
+    rows also carry the intake ``customer_id``.
+    """
+    if trust_known_id:
+        known = people.select("party_id", F.col("customer_id").alias("known_customer_id")).dropDuplicates(
+            ["party_id"])
+        people = people.drop("customer_id")
     routed = route_parties(people, lookups["directory"], credentials_ok)
     resolved = resolve_customers(routed, lookups["registry"])
     if trust_known_id:
-        known = parties.select("party_id", F.col("customer_id").alias("known_customer_id"))
         resolved = trust_known_customers(resolved, known)
         if products is None:
             products = drop_cancelled(customer_products(lookups["product_replies"]))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from courtwire.operators import enrich as en
 from courtwire.operators import intake as it
@@ -15,19 +14,23 @@ from courtwire.operators import rules as ru
 def enriched_pending(tables: dict[str, DataFrame], as_of: str | dt.date, days: int = 3,
                      targets: DataFrame | list[str] | None = None, credentials_ok: bool = True,
                      pending: DataFrame | None = None) -> DataFrame:
-    """Pending (notice, party) rows joined to their enrichment by ``party_id``.
-
-    Only parties that are pending are enriched: the parties table is
-    semi-joined to the pending party ids first, so lookup work scales with
-    the run, not with the whole party history.
+    """Pending (notice, party) rows with their enrichment.
+
+    Enrichment depends on the tax id alone, so the lookup chain runs once per
+    distinct tax id of the run and joins back to the pending rows on it
+    (null-safe, so rows without a tax id get their ``NO_TAX_ID`` status).
+    The distinct step is a partial aggregate: a company named in a large
+    share of party rows collapses to one row before any shuffle, and only
+    the final join back sees the hot key, which AQE's skew-join splitting
+    spreads over several tasks. Lookup work scales with the run, not with
+    the whole party history.
     """
     if pending is None:
         pending = it.pending_party_rows(tables, as_of, days, targets)
-    wanted = pending.select("party_id").where(F.col("party_id").isNotNull())
-    parties = tables["parties"].join(wanted, "party_id", "left_semi")
-    enriched = en.enrich_parties(parties, tables["tax_id_vault"], tables, as_of, credentials_ok)
-    enriched = enriched.drop("tax_id")
-    return pending.join(enriched, "party_id", "left")
+    ids = pending.select("tax_id").distinct()
+    enriched = en.enrich_people(ids, tables, as_of, credentials_ok).withColumnRenamed("tax_id", "_tax_key")
+    joined = pending.join(enriched, pending["tax_id"].eqNullSafe(enriched["_tax_key"]), "left")
+    return joined.drop("_tax_key")
 
 
 def decision_rows(tables: dict[str, DataFrame], as_of: str | dt.date, days: int = 3,
