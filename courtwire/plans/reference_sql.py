@@ -223,3 +223,124 @@ FROM ledger"""
 MASKED_TAX_IDS = """SELECT hash, CASE WHEN tax_id IS NULL OR tax_id = '' THEN 'N/A'
                          ELSE substr(tax_id, 1, 3) || '***' END AS masked
 FROM tax_id_vault"""
+
+# Tax id without surrounding white space (no-break space too) and without '.', '-', '/'.
+_DIGITS = r"regexp_replace(regexp_replace(tax_id, '^[\s\p{Zs}]+|[\s\p{Zs}]+$', '', 'g'), '[./-]', '', 'g')"
+_KIND = "CASE WHEN length(digits) > 11 THEN 'CNPJ' ELSE 'CPF' END"
+
+CLEAN_TAX_IDS = f"""WITH d AS (SELECT hash, {_DIGITS} AS digits FROM tax_id_vault)
+SELECT hash, digits, {_KIND} AS id_kind,
+       CASE length(digits)
+           WHEN 11 THEN regexp_replace(digits, '^(.{{3}})(.{{3}})(.{{3}})(.{{2}})$', '\\1.\\2.\\3-\\4')
+           WHEN 14 THEN regexp_replace(digits, '^(.{{2}})(.{{3}})(.{{3}})(.{{4}})(.{{2}})$', '\\1.\\2.\\3/\\4-\\5')
+           ELSE digits END AS formatted
+FROM d"""
+
+_ROUTED = f"""people AS (
+    SELECT pa.party_id, {_DIGITS} AS digits
+    FROM parties pa LEFT JOIN tax_id_vault tv ON tv.hash = pa.tax_id_hash
+),
+kinds AS (SELECT *, {_KIND} AS entity_kind FROM people),
+routed AS (
+    SELECT k.party_id, k.digits, k.entity_kind,
+           CASE WHEN k.digits IS NULL OR k.digits = '' THEN 'NO_TAX_ID'
+                WHEN d.tax_id IS NULL THEN 'NOT_FOUND'
+                WHEN d.error IS NOT NULL THEN 'ERROR'
+                WHEN d.shard IS NULL THEN 'NOT_FOUND'
+                ELSE 'OK' END AS routing_status,
+           d.shard AS found_shard
+    FROM kinds k LEFT JOIN directory d ON d.entity_kind = k.entity_kind AND d.tax_id = k.digits
+),
+resolved AS (
+    SELECT r.party_id, r.routing_status,
+           CASE WHEN r.routing_status <> 'OK' THEN r.routing_status
+                WHEN g.tax_id IS NULL THEN 'NOT_CUSTOMER'
+                WHEN g.error IS NOT NULL THEN 'ERROR'
+                WHEN g.customer_id IS NULL THEN 'NOT_FOUND'
+                ELSE 'OK' END AS customer_status,
+           g.customer_id AS found_customer_id
+    FROM routed r LEFT JOIN (SELECT DISTINCT * FROM registry) g
+      ON r.routing_status = 'OK' AND g.shard = r.found_shard AND g.entity_kind = r.entity_kind
+     AND g.tax_id = r.digits
+),
+accounted AS (
+    SELECT v.party_id,
+           CASE WHEN v.customer_status <> 'OK' THEN 'NOT_RUN'
+                WHEN a.customer_id IS NULL THEN 'ABSENT'
+                WHEN a.error IS NOT NULL THEN 'ERROR'
+                ELSE 'OK' END AS account_lookup,
+           a.account_id AS found_account_id, a.status AS found_status
+    FROM resolved v LEFT JOIN accounts a ON v.customer_status = 'OK' AND a.customer_id = v.found_customer_id
+)"""
+
+ROUTED_PARTIES = "WITH " + _ROUTED + """
+SELECT party_id, digits, entity_kind, routing_status,
+       CASE WHEN routing_status = 'OK' THEN found_shard END AS shard
+FROM routed"""
+
+RESOLVED_CUSTOMERS = "WITH " + _ROUTED + """
+SELECT party_id, customer_status, CASE WHEN customer_status = 'OK' THEN found_customer_id END AS customer_id
+FROM resolved"""
+
+PARTY_ACCOUNTS = "WITH " + _ROUTED + """
+SELECT party_id, account_lookup,
+       CASE WHEN account_lookup = 'OK' THEN found_account_id END AS account_id,
+       CASE WHEN account_lookup = 'OK' THEN found_status END AS account_status
+FROM accounted"""
+
+PARTY_BALANCES = "WITH " + _ROUTED + """,
+acc AS (SELECT party_id, CASE WHEN account_lookup = 'OK' THEN found_account_id END AS account_id FROM accounted),
+day AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY loaded_at DESC) AS rn
+        FROM balances WHERE balance_date = DATE '2026-03-31') WHERE rn = 1
+)
+SELECT a.party_id,
+       CASE WHEN a.account_id IS NULL THEN 'NOT_RUN'
+            WHEN b.account_id IS NULL THEN 'ABSENT'
+            WHEN b.error IS NOT NULL THEN 'ERROR'
+            ELSE 'OK' END AS balance_lookup,
+       CASE WHEN b.error IS NULL THEN b.available END AS available,
+       CASE WHEN b.error IS NULL THEN b.blocked END AS blocked,
+       CASE WHEN b.error IS NULL THEN b.total END AS total
+FROM acc a LEFT JOIN day b ON b.account_id = a.account_id"""
+
+BANK_DETAILS = """SELECT customer_id, account_id, '999' AS bank, branch,
+       CASE WHEN error IS NOT NULL OR number IS NULL THEN 'N/A'
+            WHEN digit IS NULL THEN number ELSE number || '-' || digit END AS account_number
+FROM accounts WHERE account_id IS NOT NULL"""
+
+BRAZILIAN_AMOUNTS = """SELECT account_id, balance_date, available,
+       translate(format('{:,.2f}', available), ',.', '.,') AS formatted
+FROM balances WHERE available IS NOT NULL"""
+
+_ONE_EXTRACTION = """one AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY extraction_id) AS rn FROM extractions) WHERE rn = 1
+)"""
+
+HEADER_PLACEHOLDERS = "WITH " + _ONE_EXTRACTION + """
+SELECT extraction_id,
+       CASE WHEN notice_no IS NULL OR notice_no IN ('', 'None', 'null') THEN 'S/N' ELSE notice_no END AS notice_no,
+       CASE WHEN case_no IS NULL OR case_no IN ('', 'None', 'null') THEN 'S/N' ELSE case_no END AS case_no,
+       CASE WHEN organ IS NULL OR organ IN ('', 'None', 'null') THEN 'S/N' ELSE organ END AS organ
+FROM one"""
+
+# White space squashed: lower case, runs of white space (no-break space too) as one space, trimmed.
+_SQUASH = r"trim(regexp_replace(lower(coalesce({0}, '')), '[\s\p{{Zs}}]+', ' ', 'g'))"
+
+DEDUPED_HEADERS = "WITH " + _ONE_EXTRACTION + f""",
+cmp AS (SELECT extraction_id, court, organ, {_SQUASH.format('court')} AS c, {_SQUASH.format('organ')} AS o
+        FROM one)
+SELECT extraction_id,
+       CASE WHEN c <> '' AND o <> '' AND contains(c, o) THEN court
+            WHEN c <> '' AND o <> '' AND contains(o, c) THEN organ ELSE court END AS court,
+       CASE WHEN c <> '' AND o <> '' AND (contains(c, o) OR contains(o, c)) THEN '' ELSE organ END AS organ
+FROM cmp"""
+
+LONG_RECEIPT_DATES = "WITH " + _ONE_EXTRACTION + """
+SELECT extraction_id,
+       CAST(day(received_at) AS VARCHAR) || ' de ' ||
+       ['janeiro', 'fevereiro', 'março', 'abril', 'maio', 'junho', 'julho', 'agosto', 'setembro',
+        'outubro', 'novembro', 'dezembro'][month(received_at)] || ' de ' ||
+       CAST(year(received_at) AS VARCHAR) AS long_date
+FROM one"""
