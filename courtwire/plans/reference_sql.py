@@ -344,3 +344,67 @@ SELECT extraction_id,
         'outubro', 'novembro', 'dezembro'][month(received_at)] || ' de ' ||
        CAST(year(received_at) AS VARCHAR) AS long_date
 FROM one"""
+
+# Party rows of the flat ledger: pipe-joined cells split and trimmed, padded to the longer code list.
+_LEDGER_PARTIES = """lists AS (
+    SELECT started_at,
+           CASE WHEN coalesce(code, '') = '' THEN [] ELSE list_transform(string_split(code, ' | '), lambda x: trim(x)) END AS c,
+           CASE WHEN coalesce(rule_code, '') = '' THEN [] ELSE list_transform(string_split(rule_code, ' | '), lambda x: trim(x)) END AS rc,
+           CASE WHEN coalesce(rule_source, '') = '' THEN [] ELSE list_transform(string_split(rule_source, ' | '), lambda x: trim(x)) END AS rs,
+           CASE WHEN coalesce(rule_confidence, '') = '' THEN [] ELSE list_transform(string_split(rule_confidence, ' | '), lambda x: trim(x)) END AS rf
+    FROM ledger
+),
+items AS (
+    SELECT *, unnest(generate_series(0, greatest(len(c), len(rc)) - 1)) AS i
+    FROM lists WHERE greatest(len(c), len(rc)) > 0
+),
+party_rows AS (
+    SELECT try_cast(substr(started_at, 1, 10) AS DATE) AS run_date,
+           coalesce(c[i + 1], '') AS code, coalesce(rc[i + 1], '') AS rule_code,
+           coalesce(rs[i + 1], 'skipped') AS rule_source, coalesce(rf[i + 1], 'N/A') AS rule_confidence
+    FROM items
+),
+scored AS (
+    SELECT *, rule_source NOT IN ('skipped', '', 'N/A') AND rule_code <> '' AS comparable FROM party_rows
+)"""
+
+AGREEMENT_BY_RUN = "WITH " + _LEDGER_PARTIES + """,
+counts AS (
+    SELECT run_date, count(*) AS total, count(*) FILTER (WHERE comparable) AS comparable,
+           count(*) FILTER (WHERE comparable AND code = rule_code) AS matches,
+           count(*) FILTER (WHERE comparable AND rule_confidence = 'LOW') AS low_count
+    FROM scored GROUP BY run_date
+)
+SELECT run_date, total, comparable, total - comparable AS skipped, matches,
+       CASE WHEN comparable = 0 THEN 0.0 ELSE 100.0 * matches / comparable END AS match_pct,
+       CASE WHEN comparable = 0 THEN 0.0 ELSE 100.0 * matches / comparable END >= 98 AS passed,
+       low_count
+FROM counts"""
+
+AGREEMENT_OVERALL = "WITH " + _LEDGER_PARTIES + """,
+counts AS (
+    SELECT count(*) AS total, count(*) FILTER (WHERE comparable) AS comparable,
+           count(*) FILTER (WHERE comparable AND code = rule_code) AS matches,
+           count(*) FILTER (WHERE comparable AND rule_confidence = 'LOW') AS low_count
+    FROM scored
+),
+pct AS (SELECT *, CASE WHEN comparable = 0 THEN 0.0 ELSE round(100.0 * matches / comparable, 2) END AS match_pct
+        FROM counts)
+SELECT total, comparable, total - comparable AS skipped, matches, match_pct, match_pct >= 98 AS passed, low_count
+FROM pct"""
+
+DECISION_SHARES = "WITH " + _LEDGER_PARTIES + """,
+comp AS (SELECT * FROM scored WHERE comparable),
+dims AS (
+    SELECT 'confidence' AS dimension, rule_confidence AS value FROM comp
+    UNION ALL SELECT 'source', rule_source FROM comp
+),
+n AS (SELECT count(*) AS n FROM comp)
+SELECT dimension, value, count(*) AS count, count(*) / any_value(n.n) AS share
+FROM dims, n GROUP BY dimension, value
+ORDER BY dimension, count DESC, value"""
+
+CODE_CONFUSION = "WITH " + _LEDGER_PARTIES + """
+SELECT code, rule_code, count(*) AS count FROM scored
+WHERE comparable AND code <> rule_code
+GROUP BY code, rule_code ORDER BY count DESC, code, rule_code"""
