@@ -408,3 +408,67 @@ CODE_CONFUSION = "WITH " + _LEDGER_PARTIES + """
 SELECT code, rule_code, count(*) AS count FROM scored
 WHERE comparable AND code <> rule_code
 GROUP BY code, rule_code ORDER BY count DESC, code, rule_code"""
+
+RUN_HEALTH = "WITH " + _TOTALS + """,
+durations AS (
+    SELECT run_date, sum(duration_secs) AS total_secs,
+           list_sort(list(duration_secs))[greatest(CAST(ceil(0.95 * count(*)) AS BIGINT), 1)] AS p95
+    FROM records GROUP BY run_date
+),
+stats AS (
+    SELECT t.*, d.total_secs, d.p95,
+           CASE WHEN total = 0 THEN 0.0 ELSE (error + certs_missing) / total END AS error_rate,
+           CASE WHEN total = 0 THEN 0.0 ELSE fallbacks / total END AS fallback_rate,
+           CAST(floor(d.total_secs) AS BIGINT) AS s
+    FROM totals t JOIN durations d ON t.run_date IS NOT DISTINCT FROM d.run_date
+)
+SELECT run_date,
+       CASE WHEN p95 > 60 OR error_rate > 0.10 OR fallback_rate > 0.30 THEN 'breached'
+            WHEN error + certs_missing > 0 THEN 'issues' ELSE 'clean' END AS health,
+       CASE WHEN s >= 60 THEN CAST(s // 60 AS VARCHAR) || 'm ' || lpad(CAST(s % 60 AS VARCHAR), 2, '0') || 's'
+            ELSE CAST(s AS VARCHAR) || 's' END AS duration
+FROM stats"""
+
+BLOCK_BACKLOG = "WITH " + _JOINED + f""",
+rows_ AS (
+    SELECT j.*, pa.is_customer FROM joined j LEFT JOIN parties pa ON pa.party_id = j.party_id
+    WHERE j.status = {_CONFIRMED} AND j.type IN ('official_letter_type__block', 'official_letter_type__dismiss')
+      AND j.case_no IS NOT NULL AND j.received_at >= TIMESTAMP '2026-03-19 00:00:00' AND j.party_seq = 0
+),
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY case_no
+                                     ORDER BY triaged_at DESC NULLS LAST, extraction_id, notice_id) AS rn
+        FROM rows_) WHERE rn = 1
+)
+SELECT {_LABEL} AS notice_type, count(*) AS cases,
+       count(*) FILTER (WHERE is_customer) AS customers,
+       count(*) FILTER (WHERE NOT coalesce(is_customer, false)) AS non_customers,
+       count(*) FILTER (WHERE is_repeat) AS repeats,
+       round(avg(trunc(epoch(TIMESTAMP '2026-03-31 00:00:00' - received_at) / 86400)), 1) AS mean_age_days
+FROM latest GROUP BY 1 ORDER BY cases DESC, notice_type"""
+
+GROUPED_NOTICES = "WITH " + _pending("received_at >= TIMESTAMP '2025-12-31 00:00:00'") + """,
+kept AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY notice_id, name, tax_id ORDER BY party_seq) AS dn
+        FROM pending) WHERE dn = 1
+)
+SELECT notice_id, list(party_id ORDER BY party_seq) AS party_ids, list(name ORDER BY party_seq) AS names,
+       arg_min(case_no, party_seq) AS case_no, arg_min(court, party_seq) AS court,
+       arg_min(organ, party_seq) AS organ, arg_min(notice_type, party_seq) AS notice_type
+FROM kept GROUP BY notice_id"""
+
+INTAKE_COUNTS = """SELECT table_name, rows_read, rows_kept, rows_read - rows_kept AS duplicates FROM (
+    SELECT 'extractions' AS table_name, (SELECT count(*) FROM extractions) AS rows_read,
+           (SELECT count(*) FROM (SELECT DISTINCT * FROM extractions)) AS rows_kept
+    UNION ALL SELECT 'submissions', (SELECT count(*) FROM submissions),
+           (SELECT count(*) FROM (SELECT DISTINCT * FROM submissions))
+    UNION ALL SELECT 'notices', (SELECT count(*) FROM notices),
+           (SELECT count(*) FROM (SELECT DISTINCT * FROM notices))
+    UNION ALL SELECT 'parties', (SELECT count(*) FROM parties),
+           (SELECT count(*) FROM (SELECT DISTINCT * FROM parties))
+    UNION ALL SELECT 'name_vault', (SELECT count(*) FROM name_vault),
+           (SELECT count(*) FROM (SELECT DISTINCT * FROM name_vault))
+    UNION ALL SELECT 'tax_id_vault', (SELECT count(*) FROM tax_id_vault),
+           (SELECT count(*) FROM (SELECT DISTINCT * FROM tax_id_vault)))"""
