@@ -472,3 +472,54 @@ INTAKE_COUNTS = """SELECT table_name, rows_read, rows_kept, rows_read - rows_kep
            (SELECT count(*) FROM (SELECT DISTINCT * FROM name_vault))
     UNION ALL SELECT 'tax_id_vault', (SELECT count(*) FROM tax_id_vault),
            (SELECT count(*) FROM (SELECT DISTINCT * FROM tax_id_vault)))"""
+
+
+def _product_elements(product: str, wrapper: str) -> str:
+    """Reply in force per customer for one product, its status, and its list elements (empty unless OK)."""
+    return f"""inforce AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY fetched_at DESC, reply_id DESC) AS rn
+        FROM (SELECT DISTINCT * FROM product_replies WHERE product = '{product}')) WHERE rn = 1
+),
+typed AS (
+    SELECT customer_id,
+           CASE WHEN error IS NOT NULL THEN 'ERROR' WHEN http_status = 404 THEN 'ABSENT' ELSE 'OK' END AS lookup,
+           CASE WHEN NOT coalesce(json_valid(payload), false) THEN NULL
+                WHEN json_type(payload) = 'OBJECT' AND json_exists(payload, '$.{wrapper}')
+                    THEN json_extract(payload, '$.{wrapper}')
+                ELSE CAST(payload AS JSON) END AS body
+    FROM inforce
+),
+elements AS (
+    SELECT customer_id, lookup,
+           CASE WHEN lookup = 'OK' AND json_type(body) = 'ARRAY' THEN CAST(body AS JSON[])
+                ELSE CAST([] AS JSON[]) END AS els
+    FROM typed
+)"""
+
+
+def _amount(field: str) -> str:
+    return f"coalesce(try_cast(json_extract_string(e, '$.{field}') AS DECIMAL(18,2)), 0)"
+
+
+ASSET_TOTALS = "WITH " + _product_elements("assets", "assets") + f"""
+SELECT customer_id, lookup AS assets_lookup, CAST(len(els) AS INTEGER) AS asset_count,
+       CAST(len(list_filter(els, lambda e: coalesce(list_contains(
+           try_cast(json_extract(e, '$.categories') AS VARCHAR[]), 'seizable'), false))) AS INTEGER)
+           AS seizable_count,
+       CAST(coalesce(list_sum(list_transform(
+           list_filter(els, lambda e: json_extract_string(e, '$.kind') = 'liquid_deposit'),
+           lambda e: {_amount('available_amount')})), 0) AS DECIMAL(18,2)) AS pocket_total,
+       CAST(coalesce(list_sum(list_transform(els, lambda e: {_amount('available_amount')})), 0)
+           AS DECIMAL(18,2)) AS asset_total
+FROM elements"""
+
+FREEZE_EXPOSURE = "WITH " + _product_elements("freezes", "freezes") + f"""
+SELECT customer_id,
+       coalesce(len(list_filter(els, lambda e: coalesce(json_extract_string(e, '$.status') <> 'dismissed', false))) > 0,
+                false) AS has_active_freeze,
+       CAST(coalesce(list_sum(list_transform(
+           list_filter(els, lambda e: json_extract_string(e, '$.status') = 'frozen'),
+           lambda e: CASE WHEN json_exists(e, '$.frozen_amount') THEN {_amount('frozen_amount')}
+                          ELSE {_amount('amount')} END)), 0) AS DECIMAL(18,2)) AS frozen_total
+FROM elements"""
