@@ -236,11 +236,11 @@ SELECT hash, digits, {_KIND} AS id_kind,
            ELSE digits END AS formatted
 FROM d"""
 
-_ROUTED = f"""people AS (
+_ROUTED = f"""clear_ids AS (
     SELECT pa.party_id, {_DIGITS} AS digits
     FROM parties pa LEFT JOIN tax_id_vault tv ON tv.hash = pa.tax_id_hash
 ),
-kinds AS (SELECT *, {_KIND} AS entity_kind FROM people),
+kinds AS (SELECT *, {_KIND} AS entity_kind FROM clear_ids),
 routed AS (
     SELECT k.party_id, k.digits, k.entity_kind,
            CASE WHEN k.digits IS NULL OR k.digits = '' THEN 'NO_TAX_ID'
@@ -474,27 +474,30 @@ INTAKE_COUNTS = """SELECT table_name, rows_read, rows_kept, rows_read - rows_kep
            (SELECT count(*) FROM (SELECT DISTINCT * FROM tax_id_vault)))"""
 
 
-def _product_elements(product: str, wrapper: str) -> str:
-    """Reply in force per customer for one product, its status, and its list elements (empty unless OK)."""
-    return f"""inforce AS (
+def _product_elements(product: str, wrapper: str, prefix: str = "") -> str:
+    """Reply in force per customer for one product, its status, and its list elements (empty unless OK).
+
+    Defines ``<prefix>inforce``, ``<prefix>typed`` and ``<prefix>elements``.
+    """
+    return f"""{prefix}inforce AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY fetched_at DESC, reply_id DESC) AS rn
         FROM (SELECT DISTINCT * FROM product_replies WHERE product = '{product}')) WHERE rn = 1
 ),
-typed AS (
+{prefix}typed AS (
     SELECT customer_id,
            CASE WHEN error IS NOT NULL THEN 'ERROR' WHEN http_status = 404 THEN 'ABSENT' ELSE 'OK' END AS lookup,
            CASE WHEN NOT coalesce(json_valid(payload), false) THEN NULL
                 WHEN json_type(payload) = 'OBJECT' AND json_exists(payload, '$.{wrapper}')
                     THEN json_extract(payload, '$.{wrapper}')
                 ELSE CAST(payload AS JSON) END AS body
-    FROM inforce
+    FROM {prefix}inforce
 ),
-elements AS (
-    SELECT customer_id, lookup,
+{prefix}elements AS (
+    SELECT customer_id, lookup, body,
            CASE WHEN lookup = 'OK' AND json_type(body) = 'ARRAY' THEN CAST(body AS JSON[])
                 ELSE CAST([] AS JSON[]) END AS els
-    FROM typed
+    FROM {prefix}typed
 )"""
 
 
@@ -523,3 +526,156 @@ SELECT customer_id,
            lambda e: CASE WHEN json_exists(e, '$.frozen_amount') THEN {_amount('frozen_amount')}
                           ELSE {_amount('amount')} END)), 0) AS DECIMAL(18,2)) AS frozen_total
 FROM elements"""
+
+# Request items: a JSON array's truthy elements, a non-empty JSON string, or the raw text.
+_ITEMS = """CASE WHEN requests IS NULL OR trim(requests) = '' THEN CAST([] AS VARCHAR[])
+     WHEN NOT json_valid(requests) THEN [requests]
+     WHEN json_type(requests) = 'ARRAY' THEN list_filter(
+         list_transform(CAST(CAST(requests AS JSON) AS JSON[]),
+                        lambda x: CASE WHEN json_type(x) = 'VARCHAR' THEN json_extract_string(x, '$')
+                                       ELSE CAST(x AS VARCHAR) END),
+         lambda x: x IS NOT NULL AND x NOT IN ('', 'null', 'false', '0'))
+     WHEN json_type(requests) = 'VARCHAR' THEN
+         CASE WHEN json_extract_string(requests, '$') = '' THEN CAST([] AS VARCHAR[])
+              ELSE [json_extract_string(requests, '$')] END
+     WHEN json_type(requests) = 'NULL' THEN CAST([] AS VARCHAR[])
+     ELSE [requests] END"""
+
+
+def _any_item(*groups: tuple[str, ...]) -> str:
+    """True when one item contains, for every group, one of the group's substrings (lower-cased)."""
+    conds = " AND ".join("(" + " OR ".join(f"contains(lower(x), '{w}')" for w in g) + ")" for g in groups)
+    return f"coalesce(len(list_filter(items, lambda x: {conds})) > 0, false)"
+
+
+_DECISION_ROWS = _pending("received_at >= TIMESTAMP '2025-12-31 00:00:00'") + ",\n" + _ROUTED + """,
+acc AS (
+    SELECT a.party_id, v.routing_status, v.customer_status,
+           CASE WHEN v.customer_status = 'OK' THEN v.found_customer_id END AS customer_id,
+           a.account_lookup,
+           CASE WHEN a.account_lookup = 'OK' THEN a.found_account_id END AS account_id,
+           CASE WHEN a.account_lookup = 'OK' THEN a.found_status END AS account_status,
+           raw.status AS raw_account_status
+    FROM accounted a JOIN resolved v ON v.party_id = a.party_id
+    LEFT JOIN accounts raw ON v.customer_status = 'OK' AND raw.customer_id = v.found_customer_id
+),
+day AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY loaded_at DESC) AS rn
+        FROM balances WHERE balance_date = DATE '2026-03-31') WHERE rn = 1
+),
+""" + _product_elements("credit", "account", "c_") + ",\n" + _product_elements("assets", "assets", "a_") + ",\n" \
+    + _product_elements("freezes", "freezes", "f_") + f""",
+credit AS (
+    SELECT customer_id, lookup AS credit_lookup,
+           CASE WHEN lookup = 'OK' THEN coalesce(json_extract_string(body, '$.status'), 'unknown')
+                ELSE 'unknown' END AS credit_status,
+           CASE WHEN lookup = 'OK' AND json_type(json_extract(body, '$.cards')) = 'ARRAY'
+                THEN CAST(json_extract(body, '$.cards') AS JSON[]) ELSE CAST([] AS JSON[]) END AS cards
+    FROM c_elements
+),
+assets AS (
+    SELECT customer_id, lookup AS assets_lookup,
+           coalesce(list_sum(list_transform(
+               list_filter(els, lambda e: json_extract_string(e, '$.kind') = 'liquid_deposit'),
+               lambda e: {_amount('available_amount')})), 0) AS pocket_total,
+           coalesce(list_sum(list_transform(els, lambda e: {_amount('available_amount')})), 0) AS asset_total
+    FROM a_elements
+),
+freezes AS (
+    SELECT customer_id,
+           len(list_filter(els, lambda e: coalesce(json_extract_string(e, '$.status') <> 'dismissed', false))) > 0
+               AS has_active_freeze,
+           coalesce(list_sum(list_transform(
+               list_filter(els, lambda e: json_extract_string(e, '$.status') = 'frozen'),
+               lambda e: CASE WHEN json_exists(e, '$.frozen_amount') THEN {_amount('frozen_amount')}
+                              ELSE {_amount('amount')} END)), 0) AS frozen_total
+    FROM f_elements
+),
+flat AS (
+    SELECT p.notice_id, p.party_id, p.notice_type, {_ITEMS} AS items,
+           x.routing_status, x.customer_status, x.account_status, x.raw_account_status,
+           coalesce(c.credit_lookup, 'NOT_RUN') AS credit_lookup, c.credit_status,
+           coalesce(len(c.cards), 0) AS card_count, c.cards,
+           CASE WHEN b.account_id IS NOT NULL AND b.error IS NULL THEN coalesce(b.available, 0) ELSE 0 END
+               AS available,
+           CASE WHEN s.assets_lookup = 'OK' THEN s.asset_total ELSE 0 END AS asset_total,
+           CASE WHEN s.assets_lookup = 'OK' THEN s.pocket_total ELSE 0 END AS pocket_total,
+           CASE WHEN x.customer_status = 'OK' THEN coalesce(f.frozen_total, 0) ELSE 0 END AS frozen_total,
+           CASE WHEN x.customer_status = 'OK' THEN coalesce(f.has_active_freeze, false) ELSE false END
+               AS has_active_freeze
+    FROM pending p
+    LEFT JOIN acc x ON x.party_id = p.party_id
+    LEFT JOIN day b ON b.account_id = x.account_id
+    LEFT JOIN credit c ON c.customer_id = x.customer_id
+    LEFT JOIN assets s ON s.customer_id = x.customer_id
+    LEFT JOIN freezes f ON f.customer_id = x.customer_id
+),
+flags AS (
+    SELECT *,
+           CAST(greatest(asset_total, available + pocket_total) AS DECIMAL(18,2)) AS combined_balance,
+           greatest(asset_total, available + pocket_total) < 10 AS negligible,
+           coalesce(account_status NOT IN ('', 'N/A', 'not_found'), false) AS has_account,
+           coalesce(credit_status NOT IN ('', 'N/A', 'not_found'), false) AS has_credit,
+           card_count > 0 AS has_cards,
+           coalesce(customer_status IN ('NOT_CUSTOMER', 'NOT_FOUND'), false) AS non_customer,
+           coalesce(routing_status = 'ERROR', false) OR coalesce(customer_status = 'ERROR', false)
+               OR credit_lookup = 'ERROR' AS guard,
+           {_any_item(('desbloqueio',), ('conta',))} AS unblock_account,
+           {_any_item(('desbloqueio',), ('valor',))} AS unblock_funds,
+           {_any_item(('cartão', 'cartao'))} AS block_card,
+           {_any_item(('valores',))} AS block_funds,
+           {_any_item(('conta',), ('bloqueio',))} AS block_account,
+           coalesce(contains(lower(raw_account_status), 'delinquent'), false)
+               OR coalesce(contains(lower(credit_status), 'delinquent'), false)
+               OR coalesce(len(list_filter(cards, lambda c:
+                      coalesce(contains(lower(json_extract_string(c, '$.status')), 'late_blocked'), false)
+                      OR coalesce(len(list_filter(try_cast(json_extract(c, '$.flags') AS VARCHAR[]),
+                                                  lambda g: contains(lower(g), 'late_blocked'))) > 0, false))) > 0,
+                   false) AS restricted
+    FROM flat
+),
+decided AS (
+    SELECT *,
+           CASE WHEN guard THEN '0'
+                WHEN notice_type = 'DESBLOQUEIO' THEN
+                    CASE WHEN unblock_account AND NOT unblock_funds AND frozen_total > 0 THEN '1B' ELSE '1' END
+                WHEN notice_type = 'TRANSFERÊNCIA' THEN
+                    CASE WHEN non_customer THEN 'T2' WHEN negligible THEN 'T1' ELSE 'T3' END
+                WHEN notice_type = 'BLOQUEIO' THEN
+                    CASE WHEN block_card AND NOT block_funds AND has_cards THEN '8'
+                         WHEN block_card AND NOT block_funds THEN '9'
+                         WHEN block_account AND NOT block_funds AND NOT block_card THEN '6'
+                         WHEN NOT has_account AND NOT has_credit AND has_cards THEN '7'
+                         WHEN NOT has_account AND NOT has_credit THEN '2'
+                         WHEN negligible THEN '3'
+                         WHEN has_active_freeze THEN '5'
+                         ELSE '4' END
+                ELSE '0' END AS code
+    FROM flags
+)"""
+
+UNBLOCK_CODES = "WITH " + _DECISION_ROWS + """
+SELECT notice_id, party_id, code, code = '1' AND restricted AS restriction, 'HIGH' AS confidence
+FROM decided WHERE notice_type = 'DESBLOQUEIO' AND NOT guard"""
+
+TRANSFER_CODES = "WITH " + _DECISION_ROWS + """
+SELECT notice_id, party_id, code, 'HIGH' AS confidence
+FROM decided WHERE notice_type = 'TRANSFERÊNCIA' AND NOT guard"""
+
+BLOCK_CODES = "WITH " + _DECISION_ROWS + """
+SELECT notice_id, party_id, code, 'HIGH' AS confidence
+FROM decided WHERE notice_type = 'BLOQUEIO' AND NOT guard"""
+
+COMBINED_BALANCES = "WITH " + _DECISION_ROWS + """
+SELECT notice_id, party_id, combined_balance, negligible FROM decided"""
+
+PRODUCT_FLAGS = "WITH " + _DECISION_ROWS + """
+SELECT notice_id, party_id, has_account, has_credit, has_cards, non_customer FROM decided"""
+
+ENRICHMENT_GUARD = "WITH " + _DECISION_ROWS + """
+SELECT notice_id, party_id, guard,
+       substr(concat_ws(', ', CASE WHEN routing_status = 'ERROR' THEN 'routing' END,
+                        CASE WHEN customer_status = 'ERROR' THEN 'customer' END,
+                        CASE WHEN credit_lookup = 'ERROR' THEN 'credit' END), 1, 80) AS reason
+FROM decided"""
