@@ -138,7 +138,7 @@ def answer_notices(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
     sinks.append_ledger(rows, os.path.join(out_dir, "ledger"), run_id)
 
     records = mo.run_records(spark.read.parquet(os.path.join(out_dir, "ledger", f"run_id={run_id}")))
-    sinks.write_run_summary(mo.run_summary(records), os.path.join(out_dir, "summaries"))
+    sinks.write_run_summary(mo.run_summary(records), os.path.join(out_dir, "summaries"), mo.summary_cases(records))
     sinks.write_outbox(mo.notification_outbox(records), os.path.join(out_dir, "outbox"), run_id)
     return done.select(*RESULT_COLUMNS)
 
