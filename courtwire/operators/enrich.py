@@ -151,6 +151,17 @@ def _pockets(r: Column) -> list[Column]:
     return [status.alias("pockets_lookup"), names.alias("pocket_names")]
 
 
+def replies_of(replies: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The product-reply log restricted to the resolved customers of a run.
+
+    The log grows with every lookup ever made; a run needs only its own
+    customers, so the log is semi-joined to their distinct ids before the
+    per-customer aggregation instead of aggregating the whole history.
+    """
+    wanted = resolved.where(F.col("customer_status") == OK).select("customer_id").distinct()
+    return replies.join(wanted, "customer_id", "left_semi")
+
+
 def customer_products(replies: DataFrame) -> DataFrame:
     """Typed product snapshot per customer: credit, assets, freezes and pockets.
 
@@ -423,11 +434,11 @@ def enrich_people(people: DataFrame, lookups: dict[str, DataFrame], as_of: str |
     resolved = resolve_customers(routed, lookups["registry"])
     if trust_known_id:
         resolved = trust_known_customers(resolved, known)
-        if products is None:
-            products = drop_cancelled(customer_products(lookups["product_replies"]))
-    accounted = attach_account(resolved, lookups["accounts"])
     if products is None:
-        products = customer_products(lookups["product_replies"])
+        products = customer_products(replies_of(lookups["product_replies"], resolved))
+        if trust_known_id:
+            products = drop_cancelled(products)
+    accounted = attach_account(resolved, lookups["accounts"])
     with_products = attach_products(accounted, products)
     enriched = attach_balance(with_products, lookups["balances"], as_of)
     return enriched.withColumn(

@@ -151,10 +151,12 @@ def decision_distribution(parties: DataFrame) -> DataFrame:
         comp.select(F.lit("source").alias("dimension"), F.col("rule_source").alias("value"))
     )
     counts = both.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("count"))
-    denom = comp.agg(F.count(F.lit(1)).alias("_den"))
-    # The denominator is a one-row global aggregate.
-    return counts.crossJoin(F.broadcast(denom)).select(
-        "dimension", "value", "count", (F.col("count") / F.col("_den")).cast("double").alias("share")
+    # Every comparable row has exactly one value per dimension, so the total
+    # comparable count is the sum of one dimension's counts. The window runs
+    # over the grouped result, one row per distinct value, never over party rows.
+    denom = F.sum("count").over(Window.partitionBy("dimension"))
+    return counts.select(
+        "dimension", "value", "count", (F.col("count") / denom).cast("double").alias("share")
     ).orderBy("dimension", F.col("count").desc(), "value")
 
 

@@ -41,13 +41,13 @@ def _tables(spark: SparkSession, base: str, names: list[str] | None = None) -> d
     return tb.read_tables(spark, base, names)
 
 
-def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Append the columns of a one-row aggregate to every row.
+def attach_count(df: DataFrame, counted: DataFrame, name: str) -> DataFrame:
+    """Add the row count of ``counted`` to every row of ``df`` as column ``name``.
 
-    ``one_row`` is a global aggregate, exactly one row by construction, so
-    broadcasting it is bounded regardless of data size.
+    The count is one number, computed by its own aggregate job and added as a
+    literal, so no join is needed.
     """
-    return df.crossJoin(F.broadcast(one_row))
+    return df.withColumn(name, F.lit(counted.count()).cast("bigint"))
 
 
 # ---------------------------------------------------------------- intake
@@ -153,8 +153,7 @@ def skip_completed_q(spark: SparkSession, base: str, as_of: str = AS_OF, days: i
     pending = it.pending_party_rows(t, as_of, days).select("notice_id", "party_id")
     kept = it.skip_completed(pending, t["ledger"])
     done = it.completed_notices(t["ledger"])
-    skipped = pending.join(done, "notice_id", "left_semi").agg(F.count(F.lit(1)).alias("skipped_rows"))
-    return attach_scalar(kept, skipped)
+    return attach_count(kept, pending.join(done, "notice_id", "left_semi"), "skipped_rows")
 
 
 def group_notices_q(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = SPAN_DAYS) -> DataFrame:
