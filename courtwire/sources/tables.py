@@ -158,3 +158,16 @@ def ledger_as_text(ledger: DataFrame) -> DataFrame:
         cols.append(F.coalesce(value, F.lit("")).alias(c))
     extra = [c for c in ledger.columns if c not in LEDGER_COLUMNS]
     return ledger.select(*cols, *extra)
+
+
+def read_ledger_export(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """Read a flat ledger export (CSV with a header row) as the 42 text columns.
+
+    Cells may span lines and quote with '"'. Missing cells and missing
+    columns read as ''. Returns the rows and the report columns the file lacks.
+    """
+    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+           .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).csv(path))
+    missing = [c for c in LEDGER_REPORT_COLUMNS if c not in raw.columns]
+    return ledger_as_text(raw), missing

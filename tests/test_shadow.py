@@ -67,3 +67,17 @@ def test_top_divergences_match_brute_force(spark, small):
     want = [(rn, pn, s) for s, rn, pn in sorted(scored)[:10]]
     assert [(a, b) for a, b, _ in got] == [(a, b) for a, b, _ in want]
     assert all(abs(x[2] - y[2]) < 1e-9 for x, y in zip(got, want))
+
+
+def test_ledger_export_round_trip(spark, small):
+    import tempfile
+
+    from courtwire.sources import sinks
+
+    ledger = tb.ledger_as_text(tb.read_table(spark, small, "ledger"))
+    out = tempfile.mkdtemp(prefix="ledger-export-")
+    sinks.export_ledger_csv(ledger, out, "r1")
+    back, missing = tb.read_ledger_export(spark, f"{out}/run_id=r1")
+    assert missing == []
+    key = sorted(tb.LEDGER_COLUMNS)
+    assert sorted(map(tuple, back.select(*key).collect())) == sorted(map(tuple, ledger.select(*key).collect()))
