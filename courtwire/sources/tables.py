@@ -112,9 +112,13 @@ def read_table(spark: SparkSession, base: str, name: str, validate: bool = True)
     """Read one table under ``base`` with its declared schema."""
     path = table_path(base, name)
     declared = SCHEMAS[name]
-    if validate:
-        check_schema(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path)
+    if not validate:
+        return spark.read.schema(declared).parquet(path)
+    # The footers are read once: the validated frame is the one returned, its
+    # columns in declared order.
+    found = spark.read.parquet(path)
+    check_schema(found.schema, declared, name)
+    return found.select(*[f.name for f in declared.fields])
 
 
 def read_tables(spark: SparkSession, base: str, names: list[str] | None = None) -> dict[str, DataFrame]:
