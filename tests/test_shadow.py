@@ -81,3 +81,17 @@ def test_ledger_export_round_trip(spark, small):
     assert missing == []
     key = sorted(tb.LEDGER_COLUMNS)
     assert sorted(map(tuple, back.select(*key).collect())) == sorted(map(tuple, ledger.select(*key).collect()))
+
+
+def test_ledger_export_reports_missing_columns(spark):
+    import tempfile
+
+    # A made-up short export: only a few of the 42 columns, one cell left empty.
+    folder = tempfile.mkdtemp(prefix="short-export-")
+    with open(f"{folder}/ledger.csv", "w", encoding="utf-8") as f:
+        f.write('trace_id,notice_id,code,status\n"PP-AAAA-0001","n1","4 | 2",""\n')
+    rows, missing = tb.read_ledger_export(spark, folder)
+    assert "rule_code" in missing and "text" in missing and "code" not in missing
+    r = rows.first()
+    assert (r["trace_id"], r["code"], r["status"], r["rule_code"]) == ("PP-AAAA-0001", "4 | 2", "", "")
+    assert len(rows.columns) == len(tb.LEDGER_COLUMNS)
