@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtwire.llm import language, mixing, packing, secrets, simhash
+from courtwire.llm import (
+    embedding_copies, language, licenses, mixing, neighbours, packing, pages, repeats, secrets, simhash,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +58,29 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Training sequences that hold all documents."""
     return packing.pack(packing.count_tokens(table(spark, folder, "documents"), vocabulary()))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding, within its label."""
+    return embedding_copies.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.find_licenses(table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all embeddings for every fiftieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    return pages.main_text(table(spark, folder, "pages"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur more than once."""
+    return repeats.remove_repeats(table(spark, folder, "documents")).drop("kept")
