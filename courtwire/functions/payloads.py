@@ -24,8 +24,13 @@ SUM_TYPE = "decimal(38,2)"
 
 
 def parse(payload: Column) -> Column:
-    """Payload text as VARIANT; null for null, blank or malformed text."""
-    return F.try_parse_json(payload)
+    """Payload text as VARIANT; null for null, blank or malformed text.
+
+    The parser ignores what follows the first value. Read as the only element
+    of a list, a value with anything after it is malformed.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
 
 
 def get(v: Column, path: str, type_: str) -> Column:

@@ -151,23 +151,18 @@ def _pockets(r: Column) -> list[Column]:
     return [status.alias("pockets_lookup"), names.alias("pocket_names")]
 
 
-def replies_of(replies: DataFrame, resolved: DataFrame) -> DataFrame:
-    """The product-reply log restricted to the resolved customers of a run.
-
-    The log grows with every lookup ever made; a run needs only its own
-    customers, so the log is semi-joined to their distinct ids before the
-    per-customer aggregation instead of aggregating the whole history.
-    """
-    wanted = resolved.where(F.col("customer_status") == OK).select("customer_id").distinct()
-    return replies.join(wanted, "customer_id", "left_semi")
-
-
-def customer_products(replies: DataFrame) -> DataFrame:
+def customer_products(replies: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
     """Typed product snapshot per customer: credit, assets, freezes and pockets.
 
-    Lists are empty and sums zero when a lookup is not ``OK``.
+    Lists are empty and sums zero when a lookup is not ``OK``. With
+    ``resolved`` only the customers found there are typed. The log is reduced
+    to one row per customer before that join, so the many replies of one
+    customer never travel to one task.
     """
     inforce = replies_in_force(replies)
+    if resolved is not None:
+        wanted = resolved.where(F.col("customer_status") == OK).select("customer_id").distinct()
+        inforce = inforce.join(wanted, "customer_id", "left_semi")
     typed = inforce.select(
         "customer_id",
         *_credit(F.col("credit")),
@@ -406,15 +401,28 @@ def enrich_parties(parties: DataFrame, tax_id_vault: DataFrame, lookups: dict[st
                    products: DataFrame | None = None, trust_known_id: bool = False) -> DataFrame:
     """Chain routing, customer, account, balance and product lookups for each party.
 
-    One output row per input party. Joins on ``customer_id`` (account and
-    products) run back to back so they share one shuffle of the party side.
-    ``trust_known_id`` is the legacy behaviour: the intake customer id is
-    used as is and cancelled cards and freezes are ignored.
+    One output row per input party. ``trust_known_id`` is the legacy
+    behaviour: the intake customer id is used as is and cancelled cards and
+    freezes are ignored.
     """
     people = party_people(parties, tax_id_vault)
     if trust_known_id:
         people = people.join(parties.select("party_id", "customer_id"), "party_id", "left")
-    return enrich_people(people, lookups, as_of, credentials_ok, products, trust_known_id)
+        return enrich_people(people, lookups, as_of, credentials_ok, products, trust_known_id)
+    return enrich_by_tax_id(people, lookups, as_of, credentials_ok, products)
+
+
+def enrich_by_tax_id(rows: DataFrame, lookups: dict[str, DataFrame], as_of: str | dt.date,
+                     credentials_ok: bool = True, products: DataFrame | None = None) -> DataFrame:
+    """The lookup chain, run once per distinct ``tax_id`` and joined back to ``rows``.
+
+    Lookups depend on the tax id alone. A company named in a large share of
+    the rows, and the rows without a tax id, collapse to one row each before
+    any shuffle; only the join back meets them again.
+    """
+    found = enrich_people(rows.select("tax_id").distinct(), lookups, as_of, credentials_ok, products)
+    found = found.withColumnRenamed("tax_id", "_tax_key")
+    return rows.join(found, rows["tax_id"].eqNullSafe(found["_tax_key"]), "left").drop("_tax_key")
 
 
 def enrich_people(people: DataFrame, lookups: dict[str, DataFrame], as_of: str | dt.date,
@@ -435,7 +443,7 @@ def enrich_people(people: DataFrame, lookups: dict[str, DataFrame], as_of: str |
     if trust_known_id:
         resolved = trust_known_customers(resolved, known)
     if products is None:
-        products = customer_products(replies_of(lookups["product_replies"], resolved))
+        products = customer_products(lookups["product_replies"], resolved)
         if trust_known_id:
             products = drop_cancelled(products)
     accounted = attach_account(resolved, lookups["accounts"])

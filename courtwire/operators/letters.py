@@ -167,14 +167,14 @@ def compose_body(parties: Column, layout: Column) -> Column:
         return F.concat(F.lit("Quanto a "), p["label"], F.lit(", informamos que "), _cleaned(p))
 
     first = F.get(parties, 0)
-    rest = F.slice(parties, 2, 1 << 20)
+    rest = F.slice(parties, F.lit(2), F.size(parties))
     plain = F.array_join(F.concat(F.array(_cleaned(first)), F.transform(rest, intro)), "\n\n")
     customers = F.filter(parties, lambda p: ~F.coalesce(p["non_customer"], F.lit(False)))
     others = F.filter(parties, lambda p: F.coalesce(p["non_customer"], F.lit(False)))
     mixed = F.array_join(
         F.concat(
             F.array(_cleaned(F.get(customers, 0))),
-            F.transform(F.slice(customers, 2, 1 << 20), intro),
+            F.transform(F.slice(customers, F.lit(2), F.size(customers)), intro),
             F.array(F.concat(
                 F.lit("Quanto a "), F.array_join(F.transform(others, lambda p: p["label"]), " e "),
                 F.lit(", não localizamos relacionamento com esta instituição."),
@@ -240,4 +240,6 @@ def merge_templates(letters: DataFrame, template: str = LETTER_TEMPLATE) -> Data
             F.length(b).alias("length"),
         ),
     )
+    # A label that the letter leaves out has no span.
+    spans = F.filter(spans, lambda span: span["start"] >= 0)
     return letters.withColumn("_doc", merged).withColumn("bold_spans", spans).withColumnRenamed("_doc", "document")

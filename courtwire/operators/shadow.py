@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+from courtwire.functions import payloads as pl
+
 SEP = " | "
 TARGET_PCT = 98.0
 DIVERGENCE_BELOW = 0.95
@@ -206,7 +208,7 @@ def strip_fence(raw: Column) -> Column:
 
 def parse_reply(raw: Column) -> list[Column]:
     """``code`` (the 'macro' value, '0' when missing) and ``parse_error`` of one raw reply."""
-    v = F.try_parse_json(strip_fence(raw))
+    v = pl.parse(strip_fence(raw))
     is_obj = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
     macro = F.try_variant_get(v, "$.macro", "string")
     return [

@@ -16,21 +16,11 @@ def enriched_pending(tables: dict[str, DataFrame], as_of: str | dt.date, days: i
                      pending: DataFrame | None = None) -> DataFrame:
     """Pending (notice, party) rows with their enrichment.
 
-    Enrichment depends on the tax id alone, so the lookup chain runs once per
-    distinct tax id of the run and joins back to the pending rows on it
-    (null-safe, so rows without a tax id get their ``NO_TAX_ID`` status).
-    The distinct step is a partial aggregate: a company named in a large
-    share of party rows collapses to one row before any shuffle, and only
-    the final join back sees the hot key, which AQE's skew-join splitting
-    spreads over several tasks. Lookup work scales with the run, not with
-    the whole party history.
+    Lookup work scales with the run, not with the whole party history.
     """
     if pending is None:
         pending = it.pending_party_rows(tables, as_of, days, targets)
-    ids = pending.select("tax_id").distinct()
-    enriched = en.enrich_people(ids, tables, as_of, credentials_ok).withColumnRenamed("tax_id", "_tax_key")
-    joined = pending.join(enriched, pending["tax_id"].eqNullSafe(enriched["_tax_key"]), "left")
-    return joined.drop("_tax_key")
+    return en.enrich_by_tax_id(pending, tables, as_of, credentials_ok)
 
 
 def decision_rows(tables: dict[str, DataFrame], as_of: str | dt.date, days: int = 3,

@@ -12,9 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import tempfile
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +27,6 @@ from courtwire.operators import rules as ru
 from courtwire.operators.ledger import ledger_rows
 from courtwire.operators.render import render_responses
 from courtwire.plans.decisions import decision_rows
-from courtwire.session import checkpoint_dir
 from courtwire.sources import sinks
 from courtwire.sources import tables as tb
 
@@ -37,25 +34,6 @@ RESULT_COLUMNS = ["notice_id", "case_no", "notice_type", "party_count", "codes",
                   "letter_name", "sendable"]
 
 
-def output_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs: the session's checkpoint folder.
-
-    Only a local session without one falls back to a fresh folder under the
-    system temporary directory.
-    """
-    root = checkpoint_dir(spark)
-    if root:
-        return root
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
-    return checkpoint_dir(spark, tempfile.mkdtemp(prefix="courtwire-"))
-
-
-def new_run_folder(spark: SparkSession, label: str) -> str:
-    """A folder of its own for one job run under the shared output root."""
-    return os.path.join(output_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
-
-
 def decide_notices(tables: dict[str, DataFrame], as_of: str | dt.date, days: int = 3, run_id: str = "r1",
                    mode: str = "deterministic", predict: inf.Predict | None = None,
                    targets: DataFrame | list[str] | None = None, ledger: DataFrame | None = None,
@@ -158,7 +136,7 @@ def retry_failed(spark: SparkSession, tables: dict[str, DataFrame], ledger: Data
 
 
 def legacy_case_run(tables: dict[str, DataFrame], as_of: str | dt.date, predict: inf.Predict,
-                    days: int = 12, attempts: int = 2, bank: str = "999") -> DataFrame:
+                    days: int = 12, attempts: int = 3, bank: str = "999") -> DataFrame:
     """The deprecated per-case run: first party only, intake customer id trusted, model decides.
 
     One row per (extraction, notice) of the legacy flat view. The party is

@@ -26,6 +26,7 @@ from courtwire.operators.render import addenda, position_statement, render_respo
 from courtwire.plans import jobs
 from courtwire.plans.decisions import decision_rows
 from courtwire.sources import tables as tb
+from courtwire.sources.staging import shared_folder
 
 AS_OF = "2026-03-31"
 RUN_DAYS = 3
@@ -515,7 +516,7 @@ def _run_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 def answer_notices_batch_q(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = RUN_DAYS,
                            run_id: str = "r1") -> DataFrame:
     t = _run_tables(spark, base)
-    out = jobs.new_run_folder(spark, "batch")
+    out = shared_folder(spark, "batch")
     return jobs.answer_notices(spark, t, out, as_of, days, run_id, ledger=t["ledger"])
 
 
@@ -527,7 +528,7 @@ def answer_notices_dry_run_q(spark: SparkSession, base: str, as_of: str = AS_OF,
 
 def retry_failed_notices_q(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     t = _run_tables(spark, base)
-    out = jobs.new_run_folder(spark, "retry")
+    out = shared_folder(spark, "retry")
     return jobs.retry_failed(spark, t, t["ledger"], out, as_of, run_id="retry")
 
 

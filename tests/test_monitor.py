@@ -25,12 +25,19 @@ def test_number_within_matches_a_window(spark, partitions):
     groups = ["a", "b", "c", None]
     rows = [(rnd.choice(groups), f"k{rnd.randrange(10_000):05d}", i) for i in range(600)]
     df = spark.createDataFrame(rows, "g string, k string, i int")
-    got = number_within(df, ["g"], ["k", "i"], partitions=partitions)
+    got = number_within(df, ["g"], ["k", "i"], slices=partitions)
     want = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("k", "i")).cast("int"))
     assert sorted(map(tuple, got.select("g", "k", "i", "seq").collect()), key=str) == \
         sorted(map(tuple, want.select("g", "k", "i", "seq").collect()), key=str)
 
 
+def test_numbers_of_a_large_run_are_complete(spark):
+    n = 150_000
+    df = spark.range(n).select(F.lit("r").alias("g"), F.sha2(F.col("id").cast("string"), 256).alias("k"), "id")
+    got = number_within(df.repartition(7), ["g"], ["k", "id"], slices=9)
+    assert got.agg(F.countDistinct("seq"), F.min("seq"), F.max("seq")).first()[:] == (n, 1, n)
+
+
 def test_nearest_rank_percentiles(spark):
     import datetime as dt
     day = dt.date(2026, 3, 31)
