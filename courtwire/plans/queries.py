@@ -19,6 +19,7 @@ from courtwire.operators import inference as inf
 from courtwire.operators import intake as it
 from courtwire.operators import letters as lt
 from courtwire.operators import monitor as mo
+from courtwire.operators import review as rv
 from courtwire.operators import rules as ru
 from courtwire.operators import shadow as sh
 from courtwire.operators.ledger import ledger_rows
@@ -400,6 +401,31 @@ def letter_fields_q(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataF
                     "formatted_id", "layout", "letter_name")
 
 
+# ---------------------------------------------------------------- reviews
+
+def deadline_watch_q(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = SPAN_DAYS) -> DataFrame:
+    t = _tables(spark, base, ["extractions", "submissions", "notices", "ledger"])
+    return rv.deadline_watch(t, t["ledger"], as_of, days)
+
+
+def missed_notices_q(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = RUN_DAYS) -> DataFrame:
+    t = _tables(spark, base, ["extractions", "submissions", "notices", "ledger"])
+    return rv.missed_notices(t, t["ledger"], as_of, days)
+
+
+def superseded_answers_q(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base, ["extractions", "submissions", "notices", "ledger"])
+    return rv.superseded_answers(t, t["ledger"])
+
+
+def incomplete_decisions_q(spark: SparkSession, base: str) -> DataFrame:
+    return rv.incomplete_decisions(_decided(spark, base), tb.read_table(spark, base, "parties"))
+
+
+def double_blocked_balances_q(spark: SparkSession, base: str) -> DataFrame:
+    return rv.double_blocked_balances(_decided(spark, base))
+
+
 # ---------------------------------------------------------------- ledger, monitoring, shadow
 
 def _ledger(spark: SparkSession, base: str) -> DataFrame:

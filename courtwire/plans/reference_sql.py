@@ -583,7 +583,7 @@ assets AS (
     FROM a_elements
 ),
 freezes AS (
-    SELECT customer_id,
+    SELECT customer_id, lookup AS freezes_lookup,
            len(list_filter(els, lambda e: coalesce(json_extract_string(e, '$.status') <> 'dismissed', false))) > 0
                AS has_active_freeze,
            coalesce(list_sum(list_transform(
@@ -593,7 +593,8 @@ freezes AS (
     FROM f_elements
 ),
 flat AS (
-    SELECT p.notice_id, p.party_id, p.notice_type, {_ITEMS} AS items,
+    SELECT p.notice_id, p.party_id, p.notice_type, p.received_at, {_ITEMS} AS items,
+           x.customer_id, x.account_lookup, b.error AS balance_error, s.assets_lookup, f.freezes_lookup,
            x.routing_status, x.customer_status, x.account_status, x.raw_account_status,
            coalesce(c.credit_lookup, 'NOT_RUN') AS credit_lookup, c.credit_status,
            coalesce(len(c.cards), 0) AS card_count, c.cards,
@@ -679,3 +680,68 @@ SELECT notice_id, party_id, guard,
                         CASE WHEN customer_status = 'ERROR' THEN 'customer' END,
                         CASE WHEN credit_lookup = 'ERROR' THEN 'credit' END), 1, 80) AS reason
 FROM decided"""
+
+_LATEST_PER_NOTICE = """latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY notice_id
+                                     ORDER BY triaged_at DESC NULLS LAST, extraction_id, party_seq) AS rn
+        FROM {0}) WHERE rn = 1
+)"""
+
+DEADLINES = "WITH " + _ELIGIBLE + """,
+recent AS (SELECT * FROM eligible WHERE received_at >= TIMESTAMP '2025-12-31 00:00:00'),
+""" + _LATEST_PER_NOTICE.format("recent") + f""",
+dated AS (
+    SELECT l.notice_id, l.case_no, {_LABEL.replace("CASE type", "CASE l.type").replace("ELSE type", "ELSE l.type")}
+               AS notice_type, least(n.deadline, l.final_deadline) AS deadline
+    FROM latest l JOIN notices n ON n.notice_id = l.notice_id
+    WHERE l.notice_id NOT IN (SELECT notice_id FROM ledger WHERE status = 'success')
+)
+SELECT notice_id, case_no, notice_type, deadline,
+       CAST(date_diff('day', DATE '2026-03-31', deadline) AS INTEGER) AS days_left,
+       (SELECT count(*) FROM ledger g WHERE g.notice_id = dated.notice_id) AS attempts
+FROM dated ORDER BY days_left NULLS LAST, notice_id"""
+
+MISSED_NOTICES = "WITH " + _ELIGIBLE + """,
+arrived AS (
+    SELECT *, date_diff('day', CAST(received_at AS DATE), CAST(ingested_at AS DATE)) - 3 AS late
+    FROM eligible WHERE CAST(ingested_at AS DATE) <= DATE '2026-03-31'
+),
+""" + _LATEST_PER_NOTICE.format("arrived") + """
+SELECT notice_id, case_no, received_at,
+       CAST((SELECT min(late) FROM arrived a WHERE a.notice_id = latest.notice_id) AS INTEGER) AS late_days
+FROM latest
+WHERE notice_id NOT IN (SELECT notice_id FROM arrived WHERE late <= 0)
+  AND notice_id NOT IN (SELECT notice_id FROM ledger WHERE status = 'success')"""
+
+SUPERSEDED_ANSWERS = "WITH " + _ELIGIBLE + ",\n" + _LATEST_PER_NOTICE.format("eligible") + """,
+answered AS (
+    SELECT notice_id, max(try_strptime(finished_at, '%Y-%m-%dT%H:%M:%SZ')) AS answered_at
+    FROM ledger WHERE status = 'success' GROUP BY notice_id
+)
+SELECT notice_id, extraction_id, case_no, answered_at, triaged_at
+FROM latest JOIN answered USING (notice_id) WHERE triaged_at > answered_at"""
+
+INCOMPLETE_DECISIONS = "WITH " + _DECISION_ROWS + """,
+gaps AS (
+    SELECT notice_id, party_id, code, list_filter([
+               CASE WHEN routing_status = 'NO_TAX_ID' THEN 'tax_id' END,
+               CASE WHEN routing_status = 'NOT_FOUND' THEN 'routing' END,
+               CASE WHEN account_lookup = 'ERROR' THEN 'account' END,
+               CASE WHEN balance_error IS NOT NULL THEN 'balance' END,
+               CASE WHEN assets_lookup = 'ERROR' THEN 'assets' END,
+               CASE WHEN freezes_lookup = 'ERROR' THEN 'freezes' END], lambda g: g IS NOT NULL) AS gaps
+    FROM decided WHERE code <> '0' AND party_id IN (SELECT party_id FROM parties)
+)
+SELECT * FROM gaps WHERE len(gaps) > 0"""
+
+DOUBLE_BLOCKED_BALANCES = "WITH " + _DECISION_ROWS + """,
+claims AS (
+    SELECT customer_id, notice_id, min(received_at) AS received_at, max(combined_balance) AS balance
+    FROM decided WHERE code IN ('4', '5', '6') AND customer_id IS NOT NULL AND combined_balance > 0
+    GROUP BY customer_id, notice_id
+)
+SELECT customer_id, count(*) AS notices, max(balance) AS balance,
+       CAST(count(*) * max(balance) AS DECIMAL(28,2)) AS claimed,
+       first(notice_id ORDER BY received_at, notice_id) AS first_notice_id
+FROM claims GROUP BY customer_id HAVING count(*) > 1"""
