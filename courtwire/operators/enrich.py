@@ -151,6 +151,11 @@ def _pockets(r: Column) -> list[Column]:
     return [status.alias("pockets_lookup"), names.alias("pocket_names")]
 
 
+def active_freeze() -> Column:
+    """Whether any judicial hold of ``freezes`` is in force."""
+    return F.exists("freezes", lambda f: f["status"].isNotNull() & (f["status"] != "dismissed"))
+
+
 def customer_products(replies: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
     """Typed product snapshot per customer: credit, assets, freezes and pockets.
 
@@ -181,9 +186,7 @@ def customer_products(replies: DataFrame, resolved: DataFrame | None = None) ->
         ),
         pl.total(F.transform("assets", lambda a: a["amount"])).alias("asset_total"),
         F.size("freezes").alias("freeze_count"),
-        F.exists("freezes", lambda f: f["status"].isNotNull() & (f["status"] != "dismissed")).alias(
-            "has_active_freeze"
-        ),
+        active_freeze().alias("has_active_freeze"),
         pl.total(
             F.transform(
                 F.filter("freezes", lambda f: f["status"] == "frozen"),
@@ -393,7 +396,8 @@ def drop_cancelled(products: DataFrame) -> DataFrame:
     return products.withColumn("cards", cards).withColumn("freezes", freezes) \
         .withColumn("card_count", F.size("cards")) \
         .withColumn("card_last4", F.transform("cards", lambda c: c["last4"])) \
-        .withColumn("freeze_count", F.size("freezes"))
+        .withColumn("freeze_count", F.size("freezes")) \
+        .withColumn("has_active_freeze", active_freeze())
 
 
 def enrich_parties(parties: DataFrame, tax_id_vault: DataFrame, lookups: dict[str, DataFrame],

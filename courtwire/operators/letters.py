@@ -9,6 +9,7 @@ party are all array lookups. The array is bounded by the notice's own
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def group_notices(rows: DataFrame, party_fields: list[str] | None = None) -> Dat
     )
 
 
-def notice_status(parties: Column, has_letter: Column | None = None) -> Column:
+def notice_status(parties: Column) -> Column:
     """'success' unless the last party with a problem had a decision error or missing credentials."""
     problems = F.filter(
         F.transform(
@@ -56,13 +57,10 @@ def notice_status(parties: Column, has_letter: Column | None = None) -> Column:
         ),
         lambda x: x.isNotNull(),
     )
-    status = F.coalesce(F.try_element_at(problems, F.lit(-1)), F.lit(SUCCESS))
-    if has_letter is not None:
-        status = F.when((status == SUCCESS) & ~has_letter, F.lit(FAILED)).otherwise(status)
-    return status
+    return F.coalesce(F.try_element_at(problems, F.lit(-1)), F.lit(SUCCESS))
 
 
-def categorize_errors(status: Column, parties: Column, has_letter: Column | None = None) -> Column:
+def categorize_errors(status: Column, parties: Column) -> Column:
     """One failure category per notice, first matching rule wins."""
     lookup_failed = F.exists(
         parties,
@@ -76,7 +74,6 @@ def categorize_errors(status: Column, parties: Column, has_letter: Column | None
     first_failed = F.try_element_at(F.filter(parties, lambda p: F.coalesce(p["error"], F.lit(False))), F.lit(1))
     notes = F.lower(F.coalesce(first_failed["notes"], F.lit("")))
     rate_limited = notes.contains("ratelimit") | notes.contains("rate limit") | notes.contains("429")
-    letter = F.lit(True) if has_letter is None else has_letter
     return (
         F.when(status == SUCCESS, F.lit("NONE"))
         .when(status == CERTS_MISSING, F.lit("CERTS_MISSING"))
@@ -84,16 +81,24 @@ def categorize_errors(status: Column, parties: Column, has_letter: Column | None
         .when(first_failed.isNotNull() & F.coalesce(first_failed["parse_error"], F.lit(False)), F.lit("LLM_PARSE"))
         .when(first_failed.isNotNull() & rate_limited, F.lit("LLM_RATE_LIMIT"))
         .when(first_failed.isNotNull(), F.lit("LLM_TRANSIENT"))
-        .when(~letter, F.lit("DOC_GENERATION"))
         .otherwise(F.lit("UNKNOWN"))
     )
 
 
-def party_label(p: Column) -> Column:
-    """'<name> - <kind> n.º <formatted id>' for a party struct."""
-    name = tx.restore_accents(tx.fill_missing(p["name"]))
-    digits = tx.tax_id_digits(tx.fill_missing(p["tax_id"]))
-    return F.concat(name, F.lit(" - "), tx.id_kind(digits), F.lit(" n.º "), tx.format_tax_id(digits))
+class Wording(NamedTuple):
+    """How a letter introduces its further parties, before and after their label."""
+
+    party: tuple[str, str] = ("Quanto a ", ", informamos que ")
+    non_customers: tuple[str, str] = ("Quanto a ", ", não localizamos relacionamento com esta instituição.")
+
+
+def party_label(p: Column, accents: bool = True) -> Column:
+    """'<name> - <kind> n.º <formatted id>' for a party struct; a missing name or id reads 'S/N'."""
+    name = tx.fill_missing(p["name"])
+    given = tx.fill_missing(p["tax_id"])
+    digits = F.when(given != tx.MISSING, tx.tax_id_digits(given)).otherwise(given)
+    return F.concat(tx.restore_accents(name) if accents else name, F.lit(" - "), tx.id_kind(digits), F.lit(" n.º "),
+                    tx.format_tax_id(digits))
 
 
 def _layout(parties: Column) -> Column:
@@ -151,11 +156,7 @@ def party_paragraphs(rows: DataFrame) -> DataFrame:
     )
 
 
-def _cleaned(p: Column) -> Column:
-    return p["cleaned"]
-
-
-def compose_body(parties: Column, layout: Column) -> Column:
+def compose_body(parties: Column, layout: Column, wording: Wording = Wording()) -> Column:
     """Merge the party texts of a notice into one letter body.
 
     single: the text alone. same_code / different_codes: the first text, then
@@ -164,35 +165,35 @@ def compose_body(parties: Column, layout: Column) -> Column:
     non-customer.
     """
     def intro(p: Column) -> Column:
-        return F.concat(F.lit("Quanto a "), p["label"], F.lit(", informamos que "), _cleaned(p))
+        return F.concat(F.lit(wording.party[0]), p["label"], F.lit(wording.party[1]), p["cleaned"])
 
     first = F.get(parties, 0)
     rest = F.slice(parties, F.lit(2), F.size(parties))
-    plain = F.array_join(F.concat(F.array(_cleaned(first)), F.transform(rest, intro)), "\n\n")
+    plain = F.array_join(F.concat(F.array(first["cleaned"]), F.transform(rest, intro)), "\n\n")
     customers = F.filter(parties, lambda p: ~F.coalesce(p["non_customer"], F.lit(False)))
     others = F.filter(parties, lambda p: F.coalesce(p["non_customer"], F.lit(False)))
     mixed = F.array_join(
         F.concat(
-            F.array(_cleaned(F.get(customers, 0))),
+            F.array(F.get(customers, 0)["cleaned"]),
             F.transform(F.slice(customers, F.lit(2), F.size(customers)), intro),
             F.array(F.concat(
-                F.lit("Quanto a "), F.array_join(F.transform(others, lambda p: p["label"]), " e "),
-                F.lit(", não localizamos relacionamento com esta instituição."),
+                F.lit(wording.non_customers[0]), F.array_join(F.transform(others, lambda p: p["label"]), " e "),
+                F.lit(wording.non_customers[1]),
             )),
         ),
         "\n\n",
     )
     return (
-        F.when(layout == SINGLE, _cleaned(first))
+        F.when(layout == SINGLE, first["cleaned"])
         .when(layout == MIXED, mixed)
         .otherwise(plain)
     )
 
 
-def compose_letters(groups: DataFrame, as_of: str | dt.date) -> DataFrame:
+def compose_letters(groups: DataFrame, as_of: str | dt.date, wording: Wording = Wording()) -> DataFrame:
     """Letter fields plus ``body`` and the ``bold`` labels (one per party)."""
     f = letter_fields(groups, as_of)
-    return f.withColumn("body", compose_body(F.col("parties"), F.col("layout"))).withColumn(
+    return f.withColumn("body", compose_body(F.col("parties"), F.col("layout"), wording)).withColumn(
         "bold", F.transform("parties", lambda p: p["label"])
     )
 

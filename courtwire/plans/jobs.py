@@ -14,7 +14,7 @@ import datetime as dt
 import os
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtwire.functions import text as tx
@@ -24,11 +24,13 @@ from courtwire.operators import intake as it
 from courtwire.operators import letters as lt
 from courtwire.operators import monitor as mo
 from courtwire.operators import rules as ru
+from courtwire.operators import shadow as sh
 from courtwire.operators.ledger import ledger_rows
 from courtwire.operators.render import render_responses
 from courtwire.plans.decisions import decision_rows
 from courtwire.sources import sinks
 from courtwire.sources import tables as tb
+from courtwire.sources.staging import stage
 
 RESULT_COLUMNS = ["notice_id", "case_no", "notice_type", "party_count", "codes", "status", "error_category",
                   "letter_name", "sendable"]
@@ -38,11 +40,12 @@ def decide_notices(tables: dict[str, DataFrame], as_of: str | dt.date, days: int
                    mode: str = "deterministic", predict: inf.Predict | None = None,
                    targets: DataFrame | list[str] | None = None, ledger: DataFrame | None = None,
                    bank: str = "999", credentials_ok: bool = True,
-                   pending: DataFrame | None = None) -> DataFrame:
+                   pending: DataFrame | None = None, calls: DataFrame | None = None) -> DataFrame:
     """The lazy notice-level plan of one run: one row per notice with its decided parties.
 
     ``ledger`` (when given) removes notices already answered with success.
-    ``pending`` replaces the intake query with given pending party rows.
+    ``pending`` replaces the intake query with given pending party rows, and
+    ``calls`` the model with a log of its earlier calls.
     """
     if pending is None:
         pending = it.pending_party_rows(tables, as_of, days, targets)
@@ -50,7 +53,7 @@ def decide_notices(tables: dict[str, DataFrame], as_of: str | dt.date, days: int
         pending = it.skip_completed(pending, ledger)
     deduped = it.dedupe_parties(pending)
     decided = decision_rows(tables, as_of, days, targets, credentials_ok=credentials_ok, pending=deduped)
-    routed = inf.route_decisions(render_responses(decided, bank=bank), mode, predict)
+    routed = inf.route_decisions(render_responses(decided, bank=bank), mode, predict, calls=calls)
     groups = lt.group_notices(lt.party_paragraphs(routed))
     status = lt.notice_status(F.col("parties"))
     notices = groups.withColumn("_raw_case_no", F.col("case_no")).withColumn("status", status).withColumn(
@@ -69,10 +72,38 @@ def decide_notices(tables: dict[str, DataFrame], as_of: str | dt.date, days: int
     ).drop("letter_name", "_raw_case_no").withColumnRenamed("_name", "letter_name")
 
 
+def utc_text(at: Column) -> Column:
+    """A timestamp as ISO text in UTC."""
+    return F.date_format(F.to_utc_timestamp(at, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
+def store_letters(done: DataFrame, folder: str, run_id: str, started: dt.datetime) -> DataFrame:
+    """Write the letters of decided notices and add ``letter_url``, start, end and duration.
+
+    A notice lasts from the start of the run until its letter is stored. A
+    success whose letter isn't found afterwards becomes an error of category
+    ``DOC_GENERATION``.
+    """
+    sinks.write_letters(done.where(F.length("body") > 0).select(
+        "case_folder", "notice_id", "letter_name", "document", "bold_spans", "sendable"), folder, run_id)
+    stored = stage(sinks.stored_letters(done.sparkSession, folder, run_id), "stored-letters")
+    begin = F.lit(started.timestamp()).cast("timestamp")
+    end = F.coalesce("stored_at", F.lit(time.time()).cast("timestamp"))
+    lost = (F.col("status") == lt.SUCCESS) & F.col("letter_url").isNull()
+    return done.join(stored, "notice_id", "left").withColumns({
+        "status": F.when(lost, F.lit(lt.FAILED)).otherwise(F.col("status")),
+        "error_category": F.when(lost, F.lit("DOC_GENERATION")).otherwise(F.col("error_category")),
+        "started_at": utc_text(begin),
+        "finished_at": utc_text(end),
+        "duration_secs": F.greatest(end.cast("double") - begin.cast("double"), F.lit(0.0)),
+    })
+
+
 def answer_notices(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, as_of: str | dt.date,
                    days: int = 3, run_id: str = "r1", mode: str = "deterministic",
                    predict: inf.Predict | None = None, targets: DataFrame | list[str] | None = None,
-                   ledger: DataFrame | None = None, dry_run: bool = False, bank: str = "999") -> DataFrame:
+                   ledger: DataFrame | None = None, dry_run: bool = False, bank: str = "999",
+                   calls: DataFrame | None = None) -> DataFrame:
     """Answer every pending notice of one run and write its outputs under ``out_dir``.
 
     Writes: ``letters`` (one JSON letter per notice, a folder per case),
@@ -84,57 +115,64 @@ def answer_notices(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
     """
     started = dt.datetime.now(dt.timezone.utc)
     plan = decide_notices(tables, as_of, days, run_id, mode, predict, targets,
-                          None if dry_run else ledger, bank)
+                          None if dry_run else ledger, bank, calls=calls)
     if dry_run:
         return plan.select(*RESULT_COLUMNS)
 
     work = os.path.join(out_dir, "work", f"run_id={run_id}")
-    t0 = time.time()
     plan.write.mode("overwrite").parquet(work)
-    done = spark.read.parquet(work)
-    elapsed = time.time() - t0
-    finished = dt.datetime.now(dt.timezone.utc)
-    count = done.count()
-    if count == 0:
-        return done.select(*RESULT_COLUMNS)
-    per_notice = elapsed / count
-
-    letters_dir = os.path.join(out_dir, "letters")
-    letters = done.select(
-        "case_folder", "notice_id", "letter_name", "document", "bold_spans", "sendable",
-    )
-    sinks.write_letters(letters, letters_dir, run_id)
-
-    stamped = done.withColumn(
-        "letter_url",
-        F.concat_ws("/", F.lit(letters_dir), F.lit(f"run_id={run_id}"),
-                    F.concat(F.lit("case_folder="), F.col("case_folder")), F.col("letter_name")),
-    ).withColumn("started_at", F.lit(started.strftime("%Y-%m-%dT%H:%M:%SZ"))).withColumn(
-        "finished_at", F.lit(finished.strftime("%Y-%m-%dT%H:%M:%SZ"))
-    ).withColumn("duration_secs", F.lit(round(per_notice, 2)))
-    rows = ledger_rows(stamped)
-    sinks.append_ledger(rows, os.path.join(out_dir, "ledger"), run_id)
-
-    records = mo.run_records(spark.read.parquet(os.path.join(out_dir, "ledger", f"run_id={run_id}")))
-    sinks.write_run_summary(mo.run_summary(records), os.path.join(out_dir, "summaries"), mo.summary_cases(records))
-    sinks.write_outbox(mo.notification_outbox(records), os.path.join(out_dir, "outbox"), run_id)
+    decided = spark.read.parquet(work)
+    if decided.isEmpty():
+        return decided.select(*RESULT_COLUMNS)
+
+    done = store_letters(decided, os.path.join(out_dir, "letters"), run_id, started)
+    sinks.append_ledger(ledger_rows(done), os.path.join(out_dir, "ledger"), run_id)
+
+    own = spark.read.parquet(os.path.join(out_dir, "ledger", f"run_id={run_id}"))
+    sinks.write_run_summary(mo.run_summary(own, run_id=run_id, mode=mode), os.path.join(out_dir, "summaries"),
+                            mo.summary_cases(mo.run_records(own)))
+    outbox = os.path.join(out_dir, "outbox")
+    first = not sinks.announced_by_other_run(spark, outbox, run_id, started.date().isoformat())
+    sinks.write_outbox(mo.notification_outbox(own, announce=first), outbox, run_id)
     return done.select(*RESULT_COLUMNS)
 
 
 def retry_failed(spark: SparkSession, tables: dict[str, DataFrame], ledger: DataFrame, out_dir: str,
-                 as_of: str | dt.date, run_id: str, **kwargs) -> DataFrame:
+                 as_of: str | dt.date, run_id: str, summaries: DataFrame | None = None, **kwargs) -> DataFrame:
     """Gate the latest run and rerun its retryable failures as targeted cases.
 
-    Returns the queue (run date, case number, decision); when the gate skips
-    or aborts the queue is empty and nothing is rerun.
+    ``summaries`` are the stored run summaries; without them they are made
+    from the ledger. Returns the queue (run date, case number, decision);
+    when the gate skips or aborts the queue is empty and nothing is rerun.
     """
-    queue = mo.latest_run_queue(mo.run_records(ledger))
+    queue = mo.latest_run_queue(mo.run_records(ledger), mo.run_summary(ledger) if summaries is None else summaries)
     if not queue.isEmpty():
         answer_notices(spark, tables, out_dir, as_of, run_id=run_id, targets=queue.select("case_no"),
                        ledger=ledger, **kwargs)
     return queue
 
 
+def agreement_report(ledger: DataFrame, folder: str) -> DataFrame:
+    """Compare the model with the rules over the ledger and write the report's parts under ``folder``.
+
+    Parts: ``totals`` (with the ledger columns that are missing),
+    ``distribution``, ``confusion`` and ``divergences``, each a small JSON
+    table. Returns the totals.
+    """
+    parties = stage(sh.explode_ledger(tb.ledger_as_text(ledger)), "ledger-parties")
+    totals = stage(sh.agreement_rate(parties, round_pct=2), "agreement")
+    missing = F.array(*map(F.lit, sh.missing_report_columns(ledger, tb.LEDGER_REPORT_COLUMNS))).cast("array<string>")
+    parts = {
+        "totals": totals.withColumn("missing_columns", missing),
+        "distribution": sh.decision_distribution(parties),
+        "confusion": sh.confusion_matrix(parties),
+        "divergences": sh.top_divergences(parties),
+    }
+    for name, part in parts.items():
+        part.write.mode("overwrite").json(os.path.join(folder, name))
+    return totals
+
+
 def legacy_case_run(tables: dict[str, DataFrame], as_of: str | dt.date, predict: inf.Predict,
                     days: int = 12, attempts: int = 3, bank: str = "999") -> DataFrame:
     """The deprecated per-case run: first party only, intake customer id trusted, model decides.

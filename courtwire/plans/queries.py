@@ -26,6 +26,7 @@ from courtwire.operators.ledger import ledger_rows
 from courtwire.operators.render import addenda, position_statement, render_responses
 from courtwire.plans import jobs
 from courtwire.plans.decisions import decision_rows
+from courtwire.sources import sinks
 from courtwire.sources import tables as tb
 from courtwire.sources.staging import shared_folder
 
@@ -476,11 +477,11 @@ def retry_queue_q(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_summary_q(spark: SparkSession, base: str) -> DataFrame:
-    return mo.run_summary(mo.run_records(_ledger(spark, base)))
+    return mo.run_summary(_ledger(spark, base))
 
 
 def notification_outbox_q(spark: SparkSession, base: str) -> DataFrame:
-    return mo.notification_outbox(mo.run_records(_ledger(spark, base)))
+    return mo.notification_outbox(_ledger(spark, base))
 
 
 def _ledger_parties(spark: SparkSession, base: str) -> DataFrame:
@@ -505,7 +506,7 @@ def agreement_rate_q(spark: SparkSession, base: str) -> DataFrame:
 
 
 def shadow_report_q(spark: SparkSession, base: str) -> DataFrame:
-    return sh.agreement_rate(_ledger_parties(spark, base), round_pct=2).select(
+    return jobs.agreement_report(_ledger(spark, base), shared_folder(spark, "agreement-report")).select(
         "total", "comparable", "skipped", "matches", "match_pct", "passed", "low_count")
 
 
@@ -597,6 +598,20 @@ def compose_letters_q(spark: SparkSession, base: str, as_of: str = AS_OF) -> Dat
     return letters.select("notice_id", "layout", "lead_name", F.size("parties").alias("party_count"), "body", "bold")
 
 
+#: Fixed wording, so that a letter follows from codes, balances and names alone.
+PLAIN_WORDING = lt.Wording(party=("Sobre ", ": "), non_customers=("Sem cadastro: ", ""))
+
+
+def notice_letters_q(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Letter of every pending notice with a fixed text per party: its code and balance."""
+    decided = it.dedupe_parties(_decided(spark, base, as_of))
+    text = F.concat(F.lit("código "), "code", F.lit(", saldo "), tx.format_brl(F.col("combined_balance")))
+    parties = decided.withColumn("cleaned", text).withColumn(
+        "label", lt.party_label(F.struct("name", "tax_id"), accents=False))
+    letters = lt.compose_letters(lt.group_notices(parties), as_of, PLAIN_WORDING)
+    return letters.select("notice_id", "letter_name", "layout", tx.fill_missing(F.col("lead_name")).alias("lead_name"), "body")
+
+
 def merge_templates_q(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """Merged letter document of every pending notice with its bold spans."""
     merged = lt.merge_templates(lt.compose_letters(_letter_groups(spark, base), as_of))
@@ -632,6 +647,16 @@ def route_decisions_q(spark: SparkSession, base: str, mode: str = "hybrid") -> D
                          "rule_source", "code_match", "similarity")
 
 
+def model_shadow_run_q(spark: SparkSession, base: str, as_of: str = AS_OF, run_id: str = "shadow") -> DataFrame:
+    """A full run in which logged model replies decide and the rules are recorded beside them."""
+    t = _tables(spark, base, tb.INTAKE_TABLES + tb.LOOKUP_TABLES + ["ledger", "model_replies"])
+    out = shared_folder(spark, "shadow-run")
+    jobs.answer_notices(spark, t, out, as_of, SPAN_DAYS, run_id, "shadow", ledger=t["ledger"], calls=t["model_replies"])
+    return sinks.read_own_ledger(spark, f"{out}/ledger", tb.SCHEMAS["ledger"]).select(
+        "notice_id", "status", "error_category", "code", "rule_code", "rule_source", "rule_confidence", "code_match",
+        "text_similarity")
+
+
 def legacy_case_run_q(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = BACKLOG_DAYS) -> DataFrame:
     """The deprecated per-case run with the baseline model."""
     return jobs.legacy_case_run(_tables(spark, base, tb.INTAKE_TABLES + tb.LOOKUP_TABLES), as_of,

@@ -593,7 +593,8 @@ freezes AS (
     FROM f_elements
 ),
 flat AS (
-    SELECT p.notice_id, p.party_id, p.notice_type, p.received_at, {_ITEMS} AS items,
+    SELECT p.notice_id, p.party_id, p.party_seq, p.case_no, p.name, p.tax_id, p.notice_type, p.received_at,
+           {_ITEMS} AS items,
            x.customer_id, x.account_lookup, b.error AS balance_error, s.assets_lookup, f.freezes_lookup,
            x.routing_status, x.customer_status, x.account_status, x.raw_account_status,
            coalesce(c.credit_lookup, 'NOT_RUN') AS credit_lookup, c.credit_status,
@@ -745,3 +746,49 @@ SELECT customer_id, count(*) AS notices, max(balance) AS balance,
        CAST(count(*) * max(balance) AS DECIMAL(28,2)) AS claimed,
        first(notice_id ORDER BY received_at, notice_id) AS first_notice_id
 FROM claims GROUP BY customer_id HAVING count(*) > 1"""
+
+
+def _filled(column: str) -> str:
+    return f"CASE WHEN {column} IS NULL OR {column} IN ('', 'None', 'null') THEN 'S/N' ELSE {column} END"
+
+
+PLAIN_LETTERS = "WITH " + _DECISION_ROWS + f""",
+kept AS (
+    SELECT *, {_filled("name")} AS shown_name, {_filled("tax_id")} AS given,
+           {_DIGITS} AS raw_digits,
+           'código ' || code || ', saldo ' ||
+               translate(format('{{:,.2f}}', CAST(combined_balance AS DOUBLE)), ',.', '.,') AS said
+    FROM decided
+    QUALIFY row_number() OVER (PARTITION BY notice_id, name, tax_id ORDER BY party_seq) = 1
+),
+named AS (
+    SELECT *, CASE WHEN given = 'S/N' THEN given ELSE raw_digits END AS digits FROM kept
+),
+labelled AS (
+    SELECT *, shown_name || ' - ' || {_KIND} || ' n.º ' || CASE length(digits)
+               WHEN 11 THEN regexp_replace(digits, '^(...)(...)(...)(..)$', '\\1.\\2.\\3-\\4')
+               WHEN 14 THEN regexp_replace(digits, '^(..)(...)(...)(....)(..)$', '\\1.\\2.\\3/\\4-\\5')
+               ELSE digits END AS label,
+           count(*) OVER n AS parties, count(DISTINCT code) OVER n AS codes,
+           bool_or(non_customer) OVER n AND bool_or(NOT non_customer) OVER n AS both_kinds
+    FROM named WINDOW n AS (PARTITION BY notice_id)
+),
+placed AS (
+    SELECT *, CASE WHEN parties = 1 THEN 'single' WHEN codes = 1 THEN 'same_code'
+                   WHEN both_kinds THEN 'mixed_customers' ELSE 'different_codes' END AS layout
+    FROM labelled
+),
+listed AS (
+    SELECT *, layout = 'mixed_customers' AND non_customer AS apart,
+           row_number() OVER (PARTITION BY notice_id, layout = 'mixed_customers' AND non_customer
+                              ORDER BY party_seq) AS place
+    FROM placed
+)
+SELECT notice_id,
+       'CR-' || first({_filled("case_no")}) || '-' || first(notice_type) AS letter_name, first(layout) AS layout,
+       first(shown_name ORDER BY party_seq) FILTER (NOT apart) AS lead_name,
+       string_agg(CASE WHEN place = 1 THEN said ELSE 'Sobre ' || label || ': ' || said END, chr(10) || chr(10)
+                  ORDER BY party_seq) FILTER (NOT apart)
+           || coalesce(chr(10) || chr(10) || 'Sem cadastro: ' ||
+                       string_agg(label, ' e ' ORDER BY party_seq) FILTER (apart), '') AS body
+FROM listed GROUP BY notice_id"""

@@ -77,6 +77,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("reply_id", T.LongType()), ("customer_id", S), ("product", S), ("fetched_at", TS),
         ("http_status", T.IntegerType()), ("payload", S), ("error", S),
     ),
+    "model_replies": _schema(
+        ("call_id", T.LongType()), ("party_id", S), ("called_at", TS), ("reply", S), ("error", S),
+    ),
     "ledger": _schema(*[(c, S) for c in LEDGER_COLUMNS]),
 }
 

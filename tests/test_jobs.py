@@ -35,6 +35,8 @@ def test_batch_writes_every_output_and_a_rerun_replaces_its_own_rows(spark, smal
     assert ledger.select("notice_id").distinct().count() == n
     letters = spark.read.json(os.path.join(out, "letters"))
     assert letters.count() == n
+    row = ledger.where(F.col("status") == "success").first()
+    assert spark.read.json(row["letter_url"]).first()["notice_id"] == row["notice_id"]
 
     # The same run again replaces its partitions: still one ledger row per notice.
     jobs.answer_notices(spark, t, out, AS_OF, days=3, run_id="r1", ledger=t["ledger"]).count()
@@ -46,6 +48,9 @@ def test_batch_writes_every_output_and_a_rerun_replaces_its_own_rows(spark, smal
     second = jobs.answer_notices(spark, t, out, AS_OF, days=3, run_id="r2", ledger=both)
     done = own.where(F.col("status") == "success").select("notice_id")
     assert second.join(done, "notice_id").count() == 0
+    # Only the day's first run announces itself.
+    starts = spark.read.parquet(os.path.join(out, "outbox")).where(F.col("kind") == "start").select("run_id", "run_date")
+    assert starts.groupBy("run_date").count().where(F.col("count") > 1).count() == 0
 
 
 def test_dry_run_writes_nothing_and_is_repeatable(spark, small):
@@ -79,3 +84,51 @@ def test_odd_tables_run_end_to_end(spark, odd):
     r = q.answer_notices_dry_run_q(spark, odd)
     pending = q.pending_cases_q(spark, odd).select("notice_id").distinct().count()
     assert r.count() == pending
+
+
+def test_success_without_a_stored_letter_is_a_failure(spark):
+    import datetime as dt
+
+    rows = spark.createDataFrame(
+        [("a", "text", "success", "NONE"), ("b", "", "success", "NONE"), ("c", None, "certs_missing", "CERTS_MISSING")],
+        "notice_id string, body string, status string, error_category string").selectExpr(
+        "*", "'case' case_folder", "'CR' letter_name", "body document", "array('x') bold_spans", "true sendable")
+    done = jobs.store_letters(rows, tempfile.mkdtemp(prefix="letters-"), "r1", dt.datetime.now(dt.timezone.utc))
+    got = {r.notice_id: (r.status, r.error_category, r.letter_url is not None) for r in done.collect()}
+    assert got == {"a": ("success", "NONE", True), "b": ("error", "DOC_GENERATION", False),
+                   "c": ("certs_missing", "CERTS_MISSING", False)}
+
+
+def test_retry_reruns_the_failed_cases_of_the_latest_run(spark, tiny):
+    t = _tables(spark, tiny)
+    case, notice = q.pending_cases_q(spark, tiny, days=90).select("case_no", "notice_id").first()
+    # A made-up last run: one retryable failure among three notices.
+    failed = [(notice, case, "error", "DOC_GENERATION"), ("x", "c1", "success", "NONE"), ("y", "c2", "success", "NONE")]
+    columns = {"notice_id": 0, "case_no": 1, "status": 2, "error_category": 3}
+    ledger = spark.createDataFrame([tuple(r[columns[c]] if c in columns else "2026-03-30T10:00:00Z" if c == "started_at" else ""
+                                          for c in tb.LEDGER_COLUMNS) for r in failed], tb.SCHEMAS["ledger"])
+    out = tempfile.mkdtemp(prefix="retry-")
+    queue = jobs.retry_failed(spark, t, ledger, out, AS_OF, run_id="retry")
+    assert [(r.case_no, r.decision) for r in queue.collect()] == [(case, "retry")]
+    assert {r.case_no for r in spark.read.parquet(f"{out}/ledger").select("case_no").collect()} == {case}
+
+    # A stored summary that counts two failures in three bars the retry.
+    barred = spark.sql("""select date'2026-03-30' run_date,
+                          named_struct('totals', named_struct('total', 3, 'error', 2)) summary""")
+    assert jobs.retry_failed(spark, t, ledger, out, AS_OF, run_id="r2", summaries=barred).isEmpty()
+
+
+def test_legacy_run_keeps_one_row_per_case_row(spark, small):
+    assert q.legacy_case_run_q(spark, small).count() == q.first_party_cases_q(spark, small).count()
+
+
+def test_agreement_report_writes_every_part(spark, small):
+    ledger = tb.read_table(spark, small, "ledger")
+    out = tempfile.mkdtemp(prefix="report-")
+    totals = jobs.agreement_report(ledger.drop("rule_confidence"), out).first()
+    assert totals["total"] == totals["comparable"] + totals["skipped"] > 0
+    assert spark.read.json(f"{out}/totals").first()["missing_columns"] == ["rule_confidence"]
+    wrong = spark.read.json(f"{out}/confusion").agg(F.sum("count")).first()[0]
+    assert wrong == totals["comparable"] - totals["matches"]
+    assert spark.read.json(f"{out}/divergences").count() == 10
+    assert set(r.dimension for r in spark.read.json(f"{out}/distribution").collect()) == {"confidence", "source"}

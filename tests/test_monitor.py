@@ -67,11 +67,17 @@ def test_slo_health_and_gate(spark):
     assert queue == ["c1"]
 
 
+def ledger(spark, rows):
+    """Made-up ledger rows: run day, notice, status, category; the rest is the same for all."""
+    return spark.createDataFrame(rows, "day string, notice_id string, status string, error_category string").selectExpr(
+        "concat(day, 'T10:00:00Z') started_at", "concat(day, 'T11:00:00Z') finished_at", "notice_id",
+        "concat('t-', notice_id) trace_id", "concat('c-', notice_id) case_no", "'BLOQUEIO' notice_type", "status",
+        "error_category", "'4 | 2' code", "'file:/letters/1' letter_url", "'5.00' duration_secs", "'deterministic' rule_source")
+
+
 def test_outbox_numbers_every_notice_once(spark):
-    import datetime as dt
-    rows = [(dt.date(2026, 3, 30 + d), f"t{i}", f"n{i:03d}", "c", "BLOQUEIO", "success", "NONE", 1.0, "")
-            for d in range(2) for i in range(40)]
-    out = mo.notification_outbox(records(spark, rows))
+    rows = [(f"2026-03-{30 + d}", f"n{i:03d}", "success", "NONE") for d in range(2) for i in range(40)]
+    out = mo.notification_outbox(ledger(spark, rows))
     per_notice = out.where(F.col("kind") == "notice")
     seqs = per_notice.groupBy("run_date").agg(F.sort_array(F.collect_list("seq")).alias("s")).collect()
     assert all(r["s"] == list(range(1, 41)) for r in seqs)
@@ -79,3 +85,30 @@ def test_outbox_numbers_every_notice_once(spark):
     assert out.where(F.col("kind") == "finish").count() == 2
     first = per_notice.where((F.col("seq") == 1)).select("message").first()[0]
     assert first.startswith("1/40 ")
+
+
+def test_messages_tell_codes_and_letter_or_action(spark):
+    rows = [("2026-03-30", "a", "success", "NONE"), ("2026-03-30", "b", "error", "DOC_GENERATION")]
+    told = {r.seq: r.message for r in mo.notification_outbox(ledger(spark, rows), announce=False).collect()}
+    assert sorted(told) == [1, 2, 3]
+    assert "4 | 2" in told[1] and told[1].endswith("file:/letters/1")
+    assert "4 | 2" in told[2] and told[2].endswith(dict(mo.ACTIONS)["DOC_GENERATION"])
+
+
+def test_summary_document(spark):
+    rows = [("2026-03-30", "a", "success", "NONE"), ("2026-03-30", "b", "error", "DOC_GENERATION"),
+            ("2026-03-30", "c", "certs_missing", "CERTS_MISSING"), ("?", "d", "success", "NONE")]
+    docs = {str(r.run_date): r.summary for r in mo.run_summary(ledger(spark, rows), run_id="r7", mode="hybrid").collect()}
+    assert set(docs) == {"2026-03-30", "None"}
+    doc = docs["2026-03-30"]
+    assert tuple(doc.run) == ("r7", "hybrid", "2026-03-30T10:00:00Z", "2026-03-30T11:00:00Z")
+    assert tuple(doc.totals) == (3, 1, 1, 1)
+    assert doc.errors_by_category == {"DOC_GENERATION": 1, "CERTS_MISSING": 1}
+    assert doc.durations.total_secs == 15 and not doc.slo.healthy
+
+
+def test_errors_by_category_names_the_action(spark):
+    rows = [("2026-03-30", "a", "error", "DOC_GENERATION"), ("2026-03-30", "b", "error", "DOC_GENERATION"),
+            ("2026-03-30", "c", "error", "UNKNOWN"), ("2026-03-30", "d", "success", "NONE")]
+    got = {r.error_category: (r["count"], r.action) for r in mo.errors_by_category(mo.run_records(ledger(spark, rows))).collect()}
+    assert got == {"DOC_GENERATION": (2, dict(mo.ACTIONS)["DOC_GENERATION"]), "UNKNOWN": (1, mo.DEFAULT_ACTION)}
