@@ -9,28 +9,20 @@ mixed to their weights, and the last stage packs what remains into sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtwire.llm import language, mixing, packing, secrets, simhash
 from courtwire.llm.queries import table, vocabulary
 from courtwire.sources.staging import stage
 
-#: A language counts as recognised from this probability.
-LEAST_SCORE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language the model, fitted on the labelled ones, recognises."""
-    found = language.identify(docs, language.train(docs))
-    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)
-    return found.where(known).select(*docs.columns)
+    return language.keep_known(docs, language.train(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group; those without an id stay."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(*docs.columns).union(docs.where("doc_id is null"))
+    """One document of each group of near copies."""
+    return simhash.keep_one(docs)
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

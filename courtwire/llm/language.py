@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 UNKNOWN = "und"
 SLOTS = 1 << 16
@@ -212,5 +213,16 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
                  pa.array([x[1] for x in found], pa.float64())], [*rest, "lang_pred", "score"])
 
     kept = docs.select(*rest)
-    fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(run, f"{fields}, lang_pred string, score double")
+    added = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, *added]))
+
+
+def keep_known(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
+    """``docs`` without those whose language isn't recognised with a probability of ``least_score``.
+
+    Every column stays as it is, whatever its name.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    found = identify(docs.select("text", F.struct(*others).alias("others")), model)
+    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
+    return known.select("text", "others.*").select(*[f"`{c}`" for c in docs.columns])

@@ -9,12 +9,15 @@ up before any shuffle.
 
 Rates are then rounded into whole copies: everyone gets the whole part, and
 the documents with the lowest hash get one more, up to the threshold at which
-the source meets its target. The threshold is found in two levels of
-histograms over the hash, so that no source is gathered or sorted.
+the source meets its target. What the length of the next document leaves open
+goes to shorter ones in the same way, a few times over. Thresholds are found in
+two levels of histograms over the hash, so that no source is gathered or sorted.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,9 @@ MOST_COPIES = 3
 WEIGHTS = (1, 2, 3)
 NEWTON_STEPS = 60
 CELLS = 1024
+#: How often shorter documents fill what is left of a target, and the share of it that one may take.
+REFILLS = 3
+SHORT = 0.25
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -64,6 +70,45 @@ def tilt(size: Column, target: Column, steps: int = NEWTON_STEPS) -> Column:
     return F.when((size > 0) & (target > 0), newton)
 
 
+def _drawn(seed: int) -> list[Column]:
+    """Source (a struct, so that null joins null), size and draw of a document."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", F.crc32("text")), F.lit(CELLS * CELLS))
+    return [F.struct("source").alias("of"), words().alias("size"), draw.alias("draw")]
+
+
+def source_rates(sized: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
+    """One row for each source of ``sized(of, size, draw)``: its totals, ``rate``, ``whole`` copies and ``extra``.
+
+    A document gets one copy more if some entry ``limit, longest`` of
+    ``extra`` is above its draw and not below its size.
+    """
+    sources = source_targets(sized.groupBy("of.source").agg(F.sum("size").alias("source_size")), weights, most)
+    # Rounded, so that a whole rate doesn't end just below the whole number.
+    rate = F.round(F.least(F.lit(float(most)), F.exp(tilt(F.col("source_size"), F.col("target")))), 9)
+    rates = sources.withColumn("rate", rate).withColumn("whole", F.floor("rate"))
+    missing = F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))
+    rates = stage(rates.select(F.struct("source").alias("of"), "source_size", "target", "rate", "whole",
+                               missing.alias("missing")), "rates")
+
+    passes, rows = [], sized.where("size > 0")
+    gaps = rates.select("of", "missing", F.lit(float("inf")).alias("longest"))
+    for _ in range(1 + REFILLS):
+        filled = _fill(rows, gaps.select("of", "missing")).join(gaps.select("of", "longest"), "of")
+        passes.append(stage(filled, "filled"))
+        gaps = passes[-1].select("of", "missing", (F.col("missing") * SHORT).alias("longest"), F.col("limit").alias("before"))
+        rows = sized.join(gaps.select("of", "longest", "before"), "of").where(
+            "size > 0 and draw >= before and size <= longest").select(*sized.columns)
+    extra = reduce(DataFrame.union, passes).groupBy("of").agg(F.collect_list(F.struct("limit", "longest")).alias("extra"))
+    return stage(rates.drop("missing").join(extra, "of", "left"), "limits")
+
+
+def _copies(most: int) -> Column:
+    """Copies of a document beside the rates of its source."""
+    more = F.exists("extra", lambda x: (F.col("draw") < x["limit"]) & (F.col("size") <= x["longest"]))
+    return F.when(F.col("size") == 0, 1).otherwise(
+        F.least(F.lit(most), F.col("whole") + F.coalesce(more, F.lit(False)).cast("int"))).cast("long")
+
+
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 17) -> DataFrame:
     """How many times the mix takes each document.
 
@@ -73,30 +118,23 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_CO
     own. Documents without words have no effect on the totals and are taken
     once. Repeated rows share one draw, so they are taken alike; reruns agree.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", F.crc32("text")), F.lit(CELLS * CELLS))
-    sized = stage(docs.select("doc_id", "source", F.struct("source").alias("of"), words().alias("size"),
-                              draw.alias("draw")), "sizes")
-    sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
-    # Rounded, so that a whole rate doesn't end just below the whole number.
-    rate = F.round(F.least(F.lit(float(most)), F.exp(tilt(F.col("source_size"), F.col("target")))), 9)
-    rates = sources.withColumn("rate", rate).withColumn("whole", F.floor("rate"))
-    missing = F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))
-    rates = stage(rates.select(F.struct("source").alias("of"), "source_size", "target", "rate", "whole",
-                               missing.alias("missing")), "rates")
+    sized = stage(docs.select("doc_id", *_drawn(seed)), "sizes")
+    mixed = sized.join(source_rates(sized.drop("doc_id"), weights, most), "of").withColumn("copies", _copies(most))
+    return mixed.select("doc_id", "of.source", "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"), "rate",
+                        "copies", (F.col("size") * F.col("copies")).alias("taken"))
 
-    first = stage(_fill(sized.where("size > 0"), rates.select("of", "missing")), "first")
-    # The next document would be too much. Short ones make up for what its length leaves open.
-    gaps = first.select("of", F.col("limit").alias("taken_below"), (F.col("missing") / 4).alias("longest"))
-    short = sized.join(gaps, "of").where("size > 0 and draw >= taken_below and size <= longest")
-    second = _fill(short, first.select("of", "missing")).select("of", F.col("limit").alias("short_limit"))
-    table = stage(rates.drop("missing").join(first, "of", "left").join(second, "of", "left"), "limits")
 
-    more = (F.col("draw") < F.col("limit")) | ((F.col("draw") < F.col("short_limit")) & (F.col("size") <= F.col("missing") / 4))
-    copies = F.when(F.col("size") == 0, 1).otherwise(
-        F.least(F.lit(most), F.col("whole") + F.coalesce(more, F.lit(False)).cast("int"))).cast("long")
-    return sized.join(table, "of").select(
-        "doc_id", "source", "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"), "rate",
-        copies.alias("copies"), (F.col("size") * copies).alias("taken"))
+def repeat_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES,
+                     seed: int = 17) -> DataFrame:
+    """``docs`` as the mix takes them: each row as many times as it has copies, none for 0.
+
+    Copies follow from the row itself and its source, so texts aren't joined
+    by id: rows that share an id, or have none, are taken each for itself.
+    """
+    rates = source_rates(stage(docs.select(*_drawn(seed)), "sizes"), weights, most)
+    rows = docs.select(F.struct("*").alias("doc"), *_drawn(seed)).join(rates, "of").withColumn("copies", _copies(most))
+    return rows.where("copies > 0").select(
+        "doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select("doc.*")
 
 
 def _fill(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -123,12 +161,3 @@ def _whole_cells(cells: DataFrame, wanted: DataFrame) -> DataFrame:
     return running.groupBy("of").agg(
         F.min(F.when(~fits, F.col("cell"))).alias("stop"),
         (F.first("missing") - F.coalesce(F.max(F.when(fits, F.col("sum"))), F.lit(0))).alias("missing"))
-
-
-def repeat_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
-    """``docs`` as the mix takes them: each row as many times as it has copies, none for 0."""
-    taken = mix(docs, weights, most).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
-    repeated = docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    return repeated.where("taken_copies > 0").withColumn(
-        "taken_copies", F.explode(F.sequence(F.lit(1), F.col("taken_copies").cast("int")))).select(*columns)

@@ -47,16 +47,21 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed long), one row for each row of ``docs``."""
+    """``row`` (id and hash of the text) and ``bits`` (the fingerprint as a signed long) of each row of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()),
                                 dtype=np.uint64, count=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["row", "bits"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(run, "doc_id long, bits long")
+    texts = docs.select(_row().alias("row"), F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(run, "row struct<doc_id:long,text_hash:long>, bits long")
+
+
+def _row() -> Column:
+    """Tells rows apart, also those that share an id or have none; rows with equal id and text are repeated ones."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
 def link_fingerprints(distinct: DataFrame, longest_list: int = 200) -> DataFrame:
@@ -82,6 +87,18 @@ def link_fingerprints(distinct: DataFrame, longest_list: int = 200) -> DataFrame
     return pairs.union(near.join(hubs, "between").where("bits != hub").select("bits", "hub").distinct())
 
 
+def grouped(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """``row``, ``bits``, ``component`` (a fingerprint that names the group) and ``component_id`` of every document."""
+    prints = stage(fingerprints(docs, shingle_words), "fingerprints")
+    groups = stage(prints.groupBy("bits").agg(F.min("row.doc_id").alias("first_id")), "distinct")
+    found = connected_components(link_fingerprints(groups.select("bits")))
+    labelled = groups.join(found.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
+        "component", F.coalesce("component", "bits"))
+    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = stage(labelled.join(smallest, "component").select("bits", "component", "component_id"), "groups")
+    return prints.join(named, "bits")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Fingerprint and group of every document.
 
@@ -92,15 +109,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     and link like any other. Repeated rows stay repeated; a null doc_id is
     kept and never names a group unless the group has no other.
     """
-    prints = stage(fingerprints(docs, shingle_words), "fingerprints")
-    groups = stage(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct")
-    found = connected_components(link_fingerprints(groups.select("bits")))
-    labelled = groups.join(found.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
-        "component", F.coalesce("component", "bits"))
-    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = stage(labelled.join(smallest, "component").select("bits", "component_id"), "groups")
-    return prints.join(named, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    return grouped(docs, shingle_words).select(
+        "row.doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """``docs`` with one document of each group of near copies, that with the smallest doc_id.
+
+    A document without an id stays only if its whole group has none. Repeated
+    rows are copies too. Different texts that share an id don't stand for
+    each other.
+    """
+    first = grouped(docs, shingle_words).groupBy("component").agg(
+        F.min(F.struct(F.col("row.doc_id").isNull().alias("nameless"), "row")).alias("first")).select("first.row")
+    whole = docs.select(F.struct("*").alias("doc"), _row().alias("row"))
+    return whole.join(first, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
 def _mask(kept: tuple[int, ...]) -> Column:
