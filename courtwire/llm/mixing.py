@@ -10,14 +10,13 @@ up before any shuffle.
 Rates are then rounded into whole copies: everyone gets the whole part, and
 the documents with the lowest hash get one more, up to the threshold at which
 the source meets its target. What the length of the next document leaves open
-goes to shorter ones in the same way, a few times over. Thresholds are found in
-two levels of histograms over the hash, so that no source is gathered or sorted.
+goes to shorter ones in the same way, a few times over, and to one longer
+document if that comes closer than none. Thresholds are found in two levels of
+histograms over the hash, so that no source is gathered or sorted.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +26,8 @@ MOST_COPIES = 3
 WEIGHTS = (1, 2, 3)
 NEWTON_STEPS = 60
 CELLS = 1024
-#: How often shorter documents fill what is left of a target, and the share of it that one may take.
-REFILLS = 3
-SHORT = 0.25
+#: Each pass over a source takes documents of at most this multiple of the tokens still missing.
+PASSES = (float("inf"), 0.25, 0.25, 1.0)
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -90,23 +88,35 @@ def source_rates(sized: DataFrame, weights: tuple[int, ...], most: int) -> DataF
     rates = stage(rates.select(F.struct("source").alias("of"), "source_size", "target", "rate", "whole",
                                missing.alias("missing")), "rates")
 
-    passes, rows = [], sized.where("size > 0")
-    gaps = rates.select("of", "missing", F.lit(float("inf")).alias("longest"))
-    for _ in range(1 + REFILLS):
-        filled = _fill(rows, gaps.select("of", "missing")).join(gaps.select("of", "longest"), "of")
-        passes.append(stage(filled, "filled"))
-        gaps = passes[-1].select("of", "missing", (F.col("missing") * SHORT).alias("longest"), F.col("limit").alias("before"))
-        rows = sized.join(gaps.select("of", "longest", "before"), "of").where(
-            "size > 0 and draw >= before and size <= longest").select(*sized.columns)
-    extra = reduce(DataFrame.union, passes).groupBy("of").agg(F.collect_list(F.struct("limit", "longest")).alias("extra"))
-    return stage(rates.drop("missing").join(extra, "of", "left"), "limits")
+    gaps = rates.select("of", "missing", F.array().cast("array<struct<limit:long,longest:double>>").alias("extra"))
+
+    def still_open(most_missing: float) -> DataFrame:
+        fits = (F.col("size") > 0) & (F.col("size") <= most_missing * F.col("missing"))
+        return sized.join(gaps.where("missing > 0"), "of").where(fits & ~_one_more())
+
+    def with_limit(found: DataFrame, most_missing: float) -> DataFrame:
+        entry = F.struct("limit", (most_missing * F.col("missing")).alias("longest"))
+        return stage(gaps.join(found, "of", "left").select(
+            "of", F.coalesce("rest", "missing").alias("missing"),
+            F.when(F.col("limit").isNull(), F.col("extra")).otherwise(F.array_append("extra", entry)).alias("extra")), "filled")
+
+    for share in PASSES:
+        found = _fill(still_open(share).select("of", "draw", "size"), gaps.select("of", "missing"))
+        gaps = with_limit(found.withColumnRenamed("missing", "rest"), share)
+    # All that are left are too long. The next one is taken where it exceeds the target by less than is missing.
+    gaps = with_limit(still_open(2).groupBy("of").agg((F.min("draw") + 1).alias("limit"), F.lit(0.0).alias("rest")), 2)
+    return stage(rates.drop("missing").join(gaps.select("of", "extra"), "of", "left"), "limits")
+
+
+def _one_more() -> Column:
+    """Whether a document is below some limit of its source."""
+    return F.exists("extra", lambda x: (F.col("draw") < x["limit"]) & (F.col("size") <= x["longest"]))
 
 
 def _copies(most: int) -> Column:
     """Copies of a document beside the rates of its source."""
-    more = F.exists("extra", lambda x: (F.col("draw") < x["limit"]) & (F.col("size") <= x["longest"]))
     return F.when(F.col("size") == 0, 1).otherwise(
-        F.least(F.lit(most), F.col("whole") + F.coalesce(more, F.lit(False)).cast("int"))).cast("long")
+        F.least(F.lit(most), F.col("whole") + F.coalesce(_one_more(), F.lit(False)).cast("int"))).cast("long")
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 17) -> DataFrame:
