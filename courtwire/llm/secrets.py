@@ -3,7 +3,8 @@
 A public byte-pair vocabulary packs words into few tokens and random strings
 into many. A run of key characters with few characters for each token is
 reported as ``random``, unless it is a known digest (hexadecimal of a usual
-digest length, UUID) or an identifier made of plain words and numbers.
+digest length, UUID) or an identifier made of words and numbers. The same
+vocabulary tells whether the letters of an identifier are words.
 
 Each text is read whole in one task on its own; the vocabulary has a fixed
 size and is sent to the executors.
@@ -36,7 +37,10 @@ KEY_RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Hexadecimal lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
 DIGEST_CHARS = {32, 40, 56, 64, 96, 128}
 UUID = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
-IDENTIFIER = re.compile(r"([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+)([_/+=-]+([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+))*")
+SEPARATORS = re.compile(r"[_/+=-]+")
+#: Parts of an identifier: letters of one case, with or without a capital, or digits.
+WORD = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
+NUMBER = re.compile(r"[0-9]+")
 #: How the vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -53,10 +57,19 @@ def encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def is_known(run: str) -> bool:
+def is_identifier(run: str, tokens: tiktoken.Encoding, chars_per_token: float = 2.0) -> bool:
+    """Whether all parts between separators are words or numbers; single letters count as neither for nor against."""
+    parts = [p for p in SEPARATORS.split(run) if p and not NUMBER.fullmatch(p)]
+    if not all(WORD.fullmatch(p) for p in parts):
+        return False
+    words = [p for p in parts if len(p) > 1]
+    return sum(map(len, words)) >= chars_per_token * sum(len(tokens.encode_ordinary(p)) for p in words)
+
+
+def is_known(run: str, tokens: tiktoken.Encoding, chars_per_token: float = 2.0) -> bool:
     """Whether a run of key characters is a digest or an identifier rather than a secret."""
     digest = len(run) in DIGEST_CHARS and re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", run)
-    return bool(digest or UUID.fullmatch(run) or IDENTIFIER.fullmatch(run))
+    return bool(digest or UUID.fullmatch(run)) or is_identifier(run, tokens, chars_per_token)
 
 
 def find_secrets(text: str | None, tokens: tiktoken.Encoding, chars_per_token: float = 2.0) -> list[Span]:
@@ -69,7 +82,7 @@ def find_secrets(text: str | None, tokens: tiktoken.Encoding, chars_per_token: f
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     for m in KEY_RUN.finditer(text):
         run = m.group()
-        if not is_known(run) and len(run) < chars_per_token * len(tokens.encode_ordinary(run)):
+        if len(run) < chars_per_token * len(tokens.encode_ordinary(run)) and not is_known(run, tokens, chars_per_token):
             spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 

@@ -74,6 +74,15 @@ def test_secrets_by_pattern_and_by_token_efficiency(spark):
     assert digest not in found[1].redacted and "snake_case_identifier_name" in found[1].redacted
 
 
+def test_keys_in_groups_are_found_and_long_runs_end():
+    tokens = secrets.encoding(secrets.read_ranks(vocabulary()))
+    key = "XKQWZPLM-83920175-QJXVKTRW"  # made up for the test
+    assert secrets.find_secrets(f"id {key}", tokens) == [(3, 3, 3 + len(key))]
+    for name in ("snake_case_identifier_name", "2026-03-31-12-45-30-000123", "-" * 40, "MAX_HTTP_REQUEST_SIZE_MB"):
+        assert secrets.find_secrets(name, tokens) == []
+    secrets.find_secrets("-" * 5000 + "7d33a816d302b6 " + "some-long-slug-" * 500 + "3d", tokens)
+
+
 def test_licence_phrases_and_notices(spark):
     notice = "Permission is hereby granted, free of any charge, to any person obtaining a copy of this software"
     rows = spark.createDataFrame(
