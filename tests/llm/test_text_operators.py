@@ -165,6 +165,17 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert got[6] == got[7] == ""
 
 
+def page_texts(spark, *bodies: str, host: str = "http://c.example/") -> list[str]:
+    rows = [(k, host, f"<html><body>{body}</body></html>") for k, body in enumerate(bodies)]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_page_text_leaves_out_what_every_page_repeats(spark):
+    story = "<article><p>Story {0}.</p><p>Join our club today!</p><p>End {0}.</p></article>"
+    assert page_texts(spark, *map(story.format, range(4))) == [f"Story {k}.\nEnd {k}." for k in range(4)]
+
+
 @pytest.mark.parametrize("operator", [simhash.near_duplicates, licenses.find_licenses, repeats.remove_repeats])
 def test_empty_tables_give_empty_results(docs, operator):
     assert operator(docs.where("false")).count() == 0
