@@ -176,6 +176,11 @@ def test_page_text_leaves_out_what_every_page_repeats(spark):
     assert page_texts(spark, *map(story.format, range(4))) == [f"Story {k}.\nEnd {k}." for k in range(4)]
 
 
+def test_each_page_shows_where_its_article_is(spark):
+    assert page_texts(spark, "<article><p>One.</p></article><p>Out.</p>", "<main><p>Two.</p></main><p>Out.</p>",
+                      "<div><p>Three.</p></div>", host="no host") == ["One.", "Two.", "Three."]
+
+
 @pytest.mark.parametrize("operator", [simhash.near_duplicates, licenses.find_licenses, repeats.remove_repeats])
 def test_empty_tables_give_empty_results(docs, operator):
     assert operator(docs.where("false")).count() == 0
