@@ -181,6 +181,11 @@ def test_each_page_shows_where_its_article_is(spark):
                       "<div><p>Three.</p></div>", host="no host") == ["One.", "Two.", "Three."]
 
 
+def test_page_text_keeps_blocks_that_occur_once(spark):
+    assert page_texts(spark, "<h1>Title</h1><p>One.</p><blockquote>Said once.</blockquote>", "<p>Two.</p>") == [
+        "Title\nOne.\nSaid once.", "Two."]
+
+
 @pytest.mark.parametrize("operator", [simhash.near_duplicates, licenses.find_licenses, repeats.remove_repeats])
 def test_empty_tables_give_empty_results(docs, operator):
     assert operator(docs.where("false")).count() == 0
