@@ -186,6 +186,15 @@ def test_page_text_keeps_blocks_that_occur_once(spark):
         "Title\nOne.\nSaid once.", "Two."]
 
 
+def test_page_text_in_elements_with_layout_classes(spark):
+    page = '<div class="{}">{}</div><div class="sidebar"><p>Short.</p></div>'
+    text = "<p>A text that is longer than what stands beside it.</p>"
+    want = "A text that is longer than what stands beside it."
+    assert page_texts(spark, page.format("elementor-widget", text), page.format("ad-free x", f"<main>{text}</main>"),
+                      page.format("menu-open", f"<article><div class=widget>{text}</div></article>"),
+                      f'</body><body class="right-sidebar">{text}') == [want] * 4
+
+
 @pytest.mark.parametrize("operator", [simhash.near_duplicates, licenses.find_licenses, repeats.remove_repeats])
 def test_empty_tables_give_empty_results(docs, operator):
     assert operator(docs.where("false")).count() == 0
