@@ -10,6 +10,7 @@ without being much longer.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,8 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Notices of which most words must stand in order, and their labels.
+#: Notices and openings of licences of which most words must stand in order, and their labels.
+#: Words in brackets tell a licence from others with much the same text and must all be there.
 NOTICES = {
     "licensed under the gnu general public license version 3": "gpl-3",
     "licensed under the gnu general public license version 2": "gpl-2",
@@ -37,6 +39,45 @@ NOTICES = {
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "you may not use this file except in compliance with the license": "apache-2",
     "all rights reserved no part of this publication may be reproduced": "all-rights-reserved",
+    "under the terms of the [gnu general public] license as published by the free software foundation": "gpl",
+    "under the terms of the [gnu general public] license as published by the free software foundation "
+    "either [version 3 of] the license": "gpl-3",
+    "under the terms of the [gnu general public] license as published by the free software foundation "
+    "either [version 2 of] the license": "gpl-2",
+    "under the terms of the [gnu general public license version 3] as published by the free software foundation": "gpl-3",
+    "under the terms of the [gnu general public license version 2] as published by the free software foundation": "gpl-2",
+    "under the terms of the [gnu lesser general] public license as published by the free software foundation": "lgpl",
+    "under the terms of the [gnu library general] public license as published by the free software foundation": "lgpl",
+    "under the terms of the [gnu affero general] public license as published by the free software foundation": "agpl",
+    "[gnu general public license version 3] 29 june 2007 copyright c 2007 free software foundation inc": "gpl-3",
+    "[gnu general public license version 2] june 1991 copyright c 1989 1991 free software foundation inc": "gpl-2",
+    "[gnu lesser general public license version] 3 29 june 2007 copyright c 2007 free software foundation inc": "lgpl",
+    "[gnu lesser general public license version] 2 1 february 1999 copyright c 1991 1999 free software foundation inc":
+        "lgpl",
+    "[gnu affero general public license version] 3 19 november 2007 copyright c 2007 free software foundation inc": "agpl",
+    "[apache license version 2] 0 january 2004 http www apache org licenses terms and conditions for use reproduction "
+    "and distribution": "apache-2",
+    "this source code form is subject to the terms of the [mozilla public license v 2] 0 if a copy of the mpl was not "
+    "distributed with this file": "mpl-2",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission": "bsd-3",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+    "granted": "isc",
+    "permission is hereby granted free of charge to any [person or organization] obtaining a copy of the software and "
+    "accompanying documentation covered by this license": "bsl-1",
+    "this software is provided as is without any express or implied warranty in no event will the authors be held "
+    "liable for any damages arising from the use of this software": "zlib",
+    "this is free and unencumbered software released into the public domain anyone is free to copy modify publish use "
+    "compile sell or distribute this software": "unlicense",
+    "this program and the accompanying materials are made available under the terms of the [eclipse public license]": "epl",
+    "under a creative commons attribution sharealike": "cc-by-sa",
+    "under the creative commons attribution sharealike": "cc-by-sa",
+    "under a creative commons attribution noncommercial": "cc-by-nc",
+    "under the creative commons attribution noncommercial": "cc-by-nc",
+    "under a creative commons attribution 4 0 international": "cc-by",
+    "under the creative commons attribution 4 0 international": "cc-by",
+    "under a creative commons attribution 3 0 unported": "cc-by",
+    "under the creative commons attribution 3 0 unported": "cc-by",
 }
 #: Share of a notice's word runs that a span must have; short notices often differ in one telling word.
 COVERAGE = 0.8
@@ -78,12 +119,23 @@ def gram_hashes(words: np.ndarray) -> np.ndarray:
 
 
 def template_places(spark: SparkSession) -> DataFrame:
-    """``gram``, its ``place`` in a template, and the template's number, label, kind and number of runs."""
+    """``gram``, its ``place`` in a template, and the template's number, label, kind and number of runs.
+
+    ``bit`` is set for runs within brackets, and ``telling`` has all these bits of the template.
+    """
     rows = []
     for number, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()]):
         grams = gram_hashes(word_hashes(np.frombuffer(text.encode(), dtype=np.uint8))).tolist()
-        rows += [(g, place, number, label, number < len(PHRASES), len(grams)) for place, g in enumerate(grams)]
-    return spark.createDataFrame(rows, "gram long, place int, template int, label string, phrase boolean, runs int")
+        bits, at = [0] * len(grams), 0
+        for k, part in enumerate(re.split(r"[\[\]]", text)):
+            words = len(part.split())
+            if k % 2:
+                bits[at: at + words - GRAM + 1] = [1 << place for place in range(at, at + words - GRAM + 1)]
+            at += words
+        rows += [(g, place, number, label, number < len(PHRASES), len(grams), bits[place], sum(bits))
+                 for place, g in enumerate(grams)]
+    return spark.createDataFrame(rows, "gram long, place int, template int, label string, phrase boolean, runs int, "
+                                       "bit long, telling long")
 
 
 def _rolling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +183,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         "template is not null or word = -1").where("template is null or word >= 0")
     diagonals = hits.groupBy("row", "doc_id", "template", "label", "phrase", "runs",
                              (F.col("word") - F.col("place")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("word").alias("first"), F.max("word").alias("last"),
+        F.count("*").alias("votes"), F.bit_or("bit").alias("bits"), F.max("telling").alias("telling"), F.min("word").alias("first"), F.max("word").alias("last"),
         F.max(F.when(F.col("word") == -1, F.col("gram"))).alias("n_words"))
 
     # Phrases must match whole, so their diagonals stay apart.
@@ -140,11 +192,12 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     numbered = diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
         "span", F.sum("apart").over(in_order))
     spans = numbered.groupBy("row", "doc_id", "template", "label", "phrase", "runs", "span").agg(
-        F.least(F.lit(1.0), F.sum("votes") / F.first("runs")).alias("share"), F.min("first").alias("first"),
+        F.least(F.lit(1.0), F.sum("votes") / F.first("runs")).alias("share"),
+        (F.bit_or("bits") == F.max("telling")).alias("told"), F.min("first").alias("first"),
         (F.max("last") - F.min("first") + 1).alias("length"), F.max("n_words").alias("n_words"))
 
     exact = F.col("phrase") & (F.col("share") == 1)
-    near = ~F.col("phrase") & (
+    near = ~F.col("phrase") & F.col("told") & (
         F.col("share") >= F.when(F.col("runs") < SHORT_RUNS, 1.0).otherwise(COVERAGE)) & (F.col("length") <= F.col("runs") + 2 * DRIFT)
     found = exact | near
     return spans.groupBy("row", "doc_id").agg(

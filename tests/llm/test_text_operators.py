@@ -94,6 +94,20 @@ def test_licence_phrases_and_notices(spark):
     assert found[5][5] == "gpl-3"
 
 
+def test_standard_licence_notices(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
+           "License as published by the Free Software Foundation, either version {} of the License, or any later version.")
+    want = {gnu.format("General", 3): "gpl,gpl-3", gnu.format("General", 2).replace(", either", "; either"): "gpl,gpl-2",
+            gnu.format("General", 3).replace("published by the", "published by"): "gpl-3",
+            gnu.format("Lesser General", "2.1"): "lgpl", gnu.format("Affero General", 3): "agpl",
+            "This text is licensed under a Creative Commons Attribution-ShareAlike 4.0 licence.": "cc-by-sa",
+            "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+            "granted": "isc", "GNU General Public License as published in the news": ""}
+    rows = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    found = {r.doc_id: (r.labels, r.n_base) for r in licenses.find_licenses(rows).collect()}
+    assert [found[k] for k in range(len(want))] == [(label, 0) for label in want.values()]
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i: i + 3]) for i in range(max(1, len(words) - 2))] if words else []
