@@ -6,8 +6,8 @@ elastic-net penalty, with one temperature fitted afterwards so that the
 probabilities match observed accuracy.
 
 Document frequencies are counted over every training text. The weights are
-fitted on a bounded sample of them, ``per_language`` texts of each language
-at most; the table of weights has a fixed size and is sent to the executors.
+fitted on a bounded sample of them, ``per_language`` different texts of each
+language at most; the table of weights has a fixed size and is sent to the executors.
 Predictions read whole texts.
 """
 
@@ -153,19 +153,19 @@ def train(labelled: DataFrame, per_language: int = 1500, calibration: float = 0.
     """Learn from ``text`` and ``lang``; rows where either is null or the text has no letter teach nothing.
 
     The sample takes the texts whose hash is lowest in each language, so
-    reruns agree; the share ``calibration`` of it only sets the temperature.
+    reruns agree, and copies of a text count once; the share ``calibration`` of it only sets the temperature.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
     counts, total = document_frequencies(rows)
     idf = np.log((1 + total) / (1 + counts)) + 1
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    order = F.xxhash64("text")
+    sizes = {r["lang"]: r["count"] for r in rows.select("lang", order).distinct().groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel((), np.zeros((SLOTS, 0), dtype=np.float32), np.zeros(0), 1.0)
     languages = tuple(sorted(sizes))
-    order = F.xxhash64("text")
     share = F.pmod(order, F.lit(1 << 30)) / F.lit(float(1 << 30))
     wanted = F.create_map(*[F.lit(x) for k in languages for x in (k, 1.2 * per_language / sizes[k])])
-    sampled = rows.where(share < wanted[F.col("lang")]).withColumn("order", order)
+    sampled = rows.where(share < wanted[F.col("lang")]).distinct().withColumn("order", order)
     texts = [r for k in languages
              for r in sampled.where(F.col("lang") == k).orderBy("order", "text").limit(per_language).collect()]
     data = [(*_features(r["text"], idf), languages.index(r["lang"])) for r in texts]

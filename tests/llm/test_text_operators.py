@@ -55,6 +55,15 @@ def test_languages_are_told_apart(docs):
     assert language.identify(docs, model).count() == docs.count()
 
 
+def test_copies_of_a_text_count_once_in_training(spark, monkeypatch):
+    learnt = []
+    fit = language.fit_ftrl
+    monkeypatch.setattr(language, "fit_ftrl", lambda rows, classes: learnt.append(len(rows)) or fit(rows, classes))
+    rows = [(prose("en", 0), "en")] * 900 + [(prose("en", k), "en") for k in range(1, 100)]
+    language.train(spark.createDataFrame(rows, "text string, lang string"), per_language=150, calibration=0)
+    assert learnt == [100]
+
+
 def test_no_labels_teach_nothing(docs):
     model = language.train(docs.where("false"))
     assert language.predict(model, "text") == ("und", 0.0)
