@@ -25,8 +25,11 @@ def boundaries(df: DataFrame, key: str, slices: int) -> list:
 
 
 def number_within(df: DataFrame, group: list[str], order: list[str], out: str = "seq",
-                  slices: int | None = None) -> DataFrame:
-    """Add ``out``: the 1-based position of each row in ``order`` within its ``group``."""
+                  slices: int | None = None, out_type: str = "int") -> DataFrame:
+    """Add ``out``: the 1-based position of each row in ``order`` within its ``group``.
+
+    Groups that can have more than two billion rows need ``out_type`` "long".
+    """
     cuts = boundaries(df, order[0], slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     place = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(order[0]))) if cuts else F.lit(0)
     sliced = df.withColumn("_slice", place)
@@ -37,5 +40,5 @@ def number_within(df: DataFrame, group: list[str], order: list[str], out: str =
     before = Window.partitionBy(*keys.values()).orderBy("_cut").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
     same = [F.col("_slice") == F.col("_cut"), *[F.col(g).eqNullSafe(F.col(k)) for g, k in keys.items()]]
-    return numbered.join(offsets, same).withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+    return numbered.join(offsets, same).withColumn(out, (F.col("_offset") + F.col("_local")).cast(out_type)).drop(
         "_slice", "_local", "_offset", "_cut", *keys.values())
