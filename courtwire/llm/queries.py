@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtwire.llm import (
-    embedding_copies, language, licenses, mixing, neighbours, packing, pages, repeats, secrets, simhash,
+    audit, bpe, embedding_copies, language, licenses, manifest, mixing, neighbours, packing, pages, repeats, secrets, simhash,
 )
 
 
@@ -84,3 +84,27 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur more than once."""
     return repeats.remove_repeats(table(spark, folder, "documents")).drop("kept")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document filter removes at each step of each order, for every language."""
+    return audit.interactions(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof of every document in the dataset's manifest, tried on texts of which half have lost their line breaks."""
+    docs = table(spark, folder, "documents")
+    broken = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(2)) == 0
+    now = F.when(broken, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    siblings = F.array_join(F.transform("witness", lambda w: F.concat(w["before"], w["after"])), "")
+    return manifest.manifest(docs, now).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        manifest.folded("leaf_now").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document and the text that they give back, as hashes."""
+    tokens = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    decoded = bpe.decode(bpe.encode(table(spark, folder, "documents"), tokens), tokens)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
