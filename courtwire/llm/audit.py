@@ -87,8 +87,9 @@ def survivors(docs: DataFrame, labels: DataFrame) -> DataFrame:
     tested = stage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("lang", F.lit("")).alias("part"),
                                F.unhex(F.sha2(text, 256)).alias("text_hash"), text.alias("text")
                                ).mapInArrow(run, "doc_id long, part string, text_hash binary, failed int"), "tested")
-    copied = tested.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where(
-        "first_id < last_id").drop("last_id")
+    # Written, so that both sides of the join are plain scans and Spark can split the rows of one text.
+    copied = stage(tested.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where(
+        "first_id < last_id").drop("last_id"), "copied")
     known = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     words = tested.join(copied, "text_hash", "left").join(known, "doc_id", "left").select(
