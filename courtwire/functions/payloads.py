@@ -26,11 +26,14 @@ SUM_TYPE = "decimal(38,2)"
 def parse(payload: Column) -> Column:
     """Payload text as VARIANT; null for null, blank or malformed text.
 
-    The parser ignores what follows the first value. Read as the only element
-    of a list, a value with anything after it is malformed.
+    The parser ignores what follows the first value, so the text is read as
+    the first of two list elements. The second one, a hash of the text, is
+    only reached if the first ends where the text does.
     """
-    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+    end = F.xxhash64(payload).cast("string")
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), end, F.lit('"]'))), "$", "array<variant>")
+    whole = (F.size(listed) == 2) & F.try_variant_get(F.get(listed, F.lit(1)), "$", "string").eqNullSafe(end)
+    return F.when(whole, F.get(listed, F.lit(0)))
 
 
 def get(v: Column, path: str, type_: str) -> Column:

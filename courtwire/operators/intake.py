@@ -165,12 +165,17 @@ PENDING_COLUMNS = [
 
 
 def pending_cases(tables: dict[str, DataFrame], as_of: str | dt.date, days: int = 3,
-                  targets: DataFrame | list[str] | None = None) -> DataFrame:
-    """The intake query: pending party rows ordered by receipt (newest first), case and position."""
-    return pending_party_rows(tables, as_of, days, targets).select(*PENDING_COLUMNS).orderBy(
+                  targets: DataFrame | list[str] | None = None, limit: int = 0) -> DataFrame:
+    """The intake query: pending party rows ordered by receipt (newest first), case and position.
+
+    ``limit`` keeps that many first rows; 0 keeps all.
+    """
+    ordered = pending_party_rows(tables, as_of, days, targets).select(*PENDING_COLUMNS).orderBy(
         F.col("received_at").desc_nulls_last(), F.col("case_no").asc_nulls_first(),
         F.col("party_seq"), F.col("notice_id"), F.col("party_id"),
     )
+    return ordered.limit(limit) if limit else ordered
+
 
 def dedupe_parties(rows: DataFrame) -> DataFrame:
     """Within a notice keep the first row (smallest position) per raw (name, tax id).

@@ -9,6 +9,7 @@ party are all array lookups. The array is bounded by the notice's own
 from __future__ import annotations
 
 import datetime as dt
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -156,46 +157,54 @@ def party_paragraphs(rows: DataFrame) -> DataFrame:
     )
 
 
-def compose_body(parties: Column, layout: Column, wording: Wording = Wording()) -> Column:
-    """Merge the party texts of a notice into one letter body.
+def body_pieces(parties: Column, layout: Column, wording: Wording = Wording()) -> Column:
+    """The letter body of a notice as pieces of ``text``, some of them ``bold``.
 
     single: the text alone. same_code / different_codes: the first text, then
     one introduced paragraph per other party. mixed_customers: customers as
     above, led by the first customer, then one paragraph naming every
-    non-customer.
+    non-customer. Labels of parties are bold.
     """
-    def intro(p: Column) -> Column:
-        return F.concat(F.lit(wording.party[0]), p["label"], F.lit(wording.party[1]), p["cleaned"])
+    def piece(text: Column | str, bold: bool = False) -> Column:
+        text = F.lit(text) if isinstance(text, str) else text
+        return F.struct(F.coalesce(text, F.lit("")).alias("text"), F.lit(bold).alias("bold"))
+
+    def led(by: Column) -> Column:
+        others = F.filter(F.slice(by, F.lit(2), F.greatest(F.size(by) - 1, F.lit(0))),
+                          lambda p: p["label"].isNotNull() & p["cleaned"].isNotNull())
+        return F.concat(F.array(piece(F.get(by, 0)["cleaned"])), F.flatten(F.transform(others, lambda p: F.array(
+            piece("\n\n" + wording.party[0]), piece(p["label"], True), piece(F.concat(F.lit(wording.party[1]), p["cleaned"]))))))
 
-    first = F.get(parties, 0)
-    rest = F.slice(parties, F.lit(2), F.size(parties))
-    plain = F.array_join(F.concat(F.array(first["cleaned"]), F.transform(rest, intro)), "\n\n")
     customers = F.filter(parties, lambda p: ~F.coalesce(p["non_customer"], F.lit(False)))
     others = F.filter(parties, lambda p: F.coalesce(p["non_customer"], F.lit(False)))
-    mixed = F.array_join(
-        F.concat(
-            F.array(F.get(customers, 0)["cleaned"]),
-            F.transform(F.slice(customers, F.lit(2), F.size(customers)), intro),
-            F.array(F.concat(
-                F.lit(wording.non_customers[0]), F.array_join(F.transform(others, lambda p: p["label"]), " e "),
-                F.lit(wording.non_customers[1]),
-            )),
-        ),
-        "\n\n",
-    )
+    named = F.flatten(F.transform(others, lambda p, k: F.array(
+        piece(F.when(k == 0, F.lit("\n\n" + wording.non_customers[0])).otherwise(F.lit(" e "))), piece(p["label"], True))))
     return (
-        F.when(layout == SINGLE, first["cleaned"])
-        .when(layout == MIXED, mixed)
-        .otherwise(plain)
+        F.when(layout == SINGLE, F.array(piece(F.get(parties, 0)["cleaned"])))
+        .when(layout == MIXED, F.concat(led(customers), named, F.array(piece(wording.non_customers[1]))))
+        .otherwise(led(parties))
     )
 
 
+def bold_spans(pieces: Column) -> Column:
+    """Where each bold piece starts in the body (from 0), summed up from the pieces before it."""
+    def add(found: Column, piece: Column) -> Column:
+        span = F.struct(piece["text"].alias("text"), found["at"].alias("start"), F.length(piece["text"]).alias("length"))
+        return F.struct((found["at"] + F.length(piece["text"])).alias("at"),
+                        F.when(piece["bold"], F.array_append(found["spans"], span)).otherwise(found["spans"]).alias("spans"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<text:string,start:int,length:int>>").alias("spans"))
+    return F.aggregate(pieces, start, add, lambda found: found["spans"])
+
+
 def compose_letters(groups: DataFrame, as_of: str | dt.date, wording: Wording = Wording()) -> DataFrame:
-    """Letter fields plus ``body`` and the ``bold`` labels (one per party)."""
-    f = letter_fields(groups, as_of)
-    return f.withColumn("body", compose_body(F.col("parties"), F.col("layout"), wording)).withColumn(
-        "bold", F.transform("parties", lambda p: p["label"])
-    )
+    """Letter fields plus ``body``, its ``body_spans`` and the ``bold`` labels (one per party)."""
+    f = letter_fields(groups, as_of).withColumn("_pieces", body_pieces(F.col("parties"), F.col("layout"), wording))
+    return f.withColumns({
+        "body": F.array_join(F.transform("_pieces", lambda p: p["text"]), ""),
+        "body_spans": bold_spans(F.col("_pieces")),
+        "bold": F.transform("parties", lambda p: p["label"]),
+    }).drop("_pieces")
 
 
 # Letter template: placeholders in double braces, filled by merge_templates.
@@ -219,28 +228,16 @@ def merge_templates(letters: DataFrame, template: str = LETTER_TEMPLATE) -> Data
     """Mail merge: substitute the header values into the template and mark bold spans.
 
     The template is split on its placeholders once, on the driver; each row is
-    then a single ``concat`` of literals and columns.
+    then a single ``concat`` of literals and columns. Each party label in the
+    body has a span of its own; the lead party, named in the reference line
+    only, has none.
     """
-    import re
-
     parts = re.split(r"\{\{(\w+)\}\}", template)
-    pieces: list[Column] = []
+    pieces = [F.lit(part) if i % 2 == 0 else F.coalesce(F.col(part).cast("string"), F.lit("")) for i, part in enumerate(parts)]
+    spans = []
     for i, part in enumerate(parts):
-        if i % 2 == 0:
-            if part:
-                pieces.append(F.lit(part))
-        else:
-            col = F.col("lead_name") if part == "lead_name" else F.col(part)
-            pieces.append(F.coalesce(col.cast("string"), F.lit("")))
-    merged = F.concat(*pieces)
-    spans = F.transform(
-        F.col("bold"),
-        lambda b: F.struct(
-            b.alias("text"),
-            (F.instr(F.col("_doc"), b) - 1).alias("start"),
-            F.length(b).alias("length"),
-        ),
-    )
-    # A label that the letter leaves out has no span.
-    spans = F.filter(spans, lambda span: span["start"] >= 0)
-    return letters.withColumn("_doc", merged).withColumn("bold_spans", spans).withColumnRenamed("_doc", "document")
+        if i % 2 and part == "body":
+            before = sum((F.length(p) for p in pieces[:i]), F.lit(0))
+            spans.append(F.transform("body_spans", lambda s: s.withField("start", s["start"] + before)))
+    none = F.array().cast("array<struct<text:string,start:int,length:int>>")
+    return letters.withColumns({"document": F.concat(*pieces), "bold_spans": F.concat(none, *spans)})

@@ -20,8 +20,7 @@ def boundaries(df: DataFrame, key: str, slices: int) -> list:
     one_in = 1 + df.count() // SAMPLE
     drawn = df.where(F.col(key).isNotNull() & (F.pmod(F.xxhash64(key), F.lit(one_in)) == 0)).select(key).distinct()
     values = [r[0] for r in drawn.orderBy(key).collect()]
-    step = max(1, len(values) // slices)
-    return values[step::step][: slices - 1]
+    return sorted({values[k * len(values) // slices] for k in range(1, slices)}) if values else []
 
 
 def number_within(df: DataFrame, group: list[str], order: list[str], out: str = "seq",

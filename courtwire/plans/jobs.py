@@ -147,8 +147,10 @@ def retry_failed(spark: SparkSession, tables: dict[str, DataFrame], ledger: Data
     """
     queue = mo.latest_run_queue(mo.run_records(ledger), mo.run_summary(ledger) if summaries is None else summaries)
     if not queue.isEmpty():
-        answer_notices(spark, tables, out_dir, as_of, run_id=run_id, targets=queue.select("case_no"),
-                       ledger=ledger, **kwargs)
+        # Targets match the stored text, which can have spaces around the number.
+        stored = tables["extractions"].select("case_no").distinct()
+        targets = stored.join(queue.select(F.col("case_no").alias("wanted")), F.trim("case_no") == F.col("wanted"), "left_semi")
+        answer_notices(spark, tables, out_dir, as_of, run_id=run_id, targets=targets, ledger=ledger, **kwargs)
     return queue
 
 

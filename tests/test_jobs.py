@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtwire.plans import jobs
 from courtwire.plans import queries as q
+from courtwire.sources import sinks
 from courtwire.sources import tables as tb
 
 AS_OF = "2026-03-31"
@@ -112,6 +113,15 @@ def test_retry_reruns_the_failed_cases_of_the_latest_run(spark, tiny):
     assert [(r.case_no, r.decision) for r in queue.collect()] == [(case, "retry")]
     assert {r.case_no for r in spark.read.parquet(f"{out}/ledger").select("case_no").collect()} == {case}
 
+    # A number that is stored with spaces around it is rerun too.
+    padded = dict(t, extractions=t["extractions"].withColumn("case_no", F.concat(F.lit(" "), "case_no", F.lit("  "))))
+    out = tempfile.mkdtemp(prefix="retry-")
+    stored = tempfile.mkdtemp(prefix="summaries-")
+    sinks.write_run_summary(spark.sql("select date'2026-03-30' run_date, named_struct('totals', named_struct('total', 3)) summary"), stored)
+    queue = jobs.retry_failed(spark, padded, ledger, out, AS_OF, run_id="retry", summaries=sinks.read_run_summaries(spark, stored))
+    assert [r.case_no for r in queue.collect()] == [case.strip()]
+    assert {r.case_no.strip() for r in spark.read.parquet(f"{out}/ledger").select("case_no").collect()} == {case.strip()}
+
     # A stored summary that counts two failures in three bars the retry.
     barred = spark.sql("""select date'2026-03-30' run_date,
                           named_struct('totals', named_struct('total', 3, 'error', 2)) summary""")

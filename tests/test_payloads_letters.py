@@ -8,6 +8,7 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
+from courtwire.functions import payloads as pl
 from courtwire.operators import enrich as en
 from courtwire.operators import letters as lt
 
@@ -133,3 +134,28 @@ def test_letter_layouts(spark, parties, layout, lead):
     else:
         assert body.startswith("texto da parte 0.")
         assert body.count("\n\n") == len(parties) - 1
+
+
+@pytest.mark.parametrize("text, whole", [
+    ('{"macro": "4"}', True), (' [1, 2] ', True), ('"a"', True), ("5", True), ('{"macro":"4"}]', False), ('"bloqueio de conta"]', False),
+    ("5] foo", False), ("1, 2", False), ('"a', False), ("{} {}", False), ("", False), (None, False)])
+def test_only_text_that_is_one_json_value_is_read(spark, text, whole):
+    row = spark.createDataFrame([(text,)], "t string").select(pl.parse(F.col("t")).isNotNull().alias("v")).first()
+    assert row.v == whole
+
+
+def test_each_label_in_a_letter_has_its_own_span(spark):
+    def party(name, non_customer):
+        return (name, name and f"{name} - CPF", f"texto de {name}", non_customer)
+
+    rows = [("plain", lt.DIFFERENT, [party("Ana", False), party("Ana", False), party("Rui", False), party("Rui", False)]),
+            ("mixed", lt.MIXED, [party("Eva", True), party("Ana", False), party("Rui", False), party("Eva", True)]),
+            ("single", lt.SINGLE, [party("Ana", False)]), ("no name", lt.SAME_CODE, [party("Ana", False), party(None, False)])]
+    df = spark.createDataFrame(rows, "notice string, layout string, parties array<struct<name:string,label:string,cleaned:string,non_customer:boolean>>")
+    pieces = df.withColumn("p", lt.body_pieces(F.col("parties"), F.col("layout"))).select(
+        "notice", F.expr("array_join(transform(p, x -> x.text), '')").alias("body"), lt.bold_spans(F.col("p")).alias("body_spans"))
+    got = {r.notice: r for r in lt.merge_templates(pieces, "Ana - CPF: {{body}}.").collect()}
+    bold = {k: [r.document[s.start: s.start + s.length] for s in r.bold_spans] for k, r in got.items()}
+    assert bold == {"plain": ["Ana - CPF", "Rui - CPF", "Rui - CPF"], "mixed": ["Rui - CPF", "Eva - CPF", "Eva - CPF"],
+                    "single": [], "no name": []}
+    assert len({s.start for s in got["plain"].bold_spans}) == 3
