@@ -11,9 +11,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtwire.functions import text as tx
 from courtwire.operators import enrich as en
 from courtwire.operators import intake as it
+from courtwire.operators.ranks import nearest_ranks
 from courtwire.operators.rules import HIGH
+from courtwire.sources.staging import stage
 
 #: Codes whose letter reports the customer's whole balance as blocked.
 WHOLE_BALANCE_CODES = ["4", "5", "6"]
@@ -99,3 +102,24 @@ def double_blocked_balances(decided: DataFrame) -> DataFrame:
     return found.select("customer_id", "notices", "balance",
                         (F.col("notices").cast("decimal(10,0)") * F.col("balance")).cast("decimal(28,2)").alias("claimed"),
                         "first_notice_id")
+
+
+def court_response_times(tables: dict[str, DataFrame], ledger: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """Per court, its orders, how many were answered or are late, and the hours that answers took.
+
+    Spellings of a court that differ in case, accents or spaces are one court.
+    An order is late if its answer, or today if there is none, is past its deadline.
+    """
+    rows = it.latest_triage(it.eligible_notices(it.intake_rows(tables)), ["notice_id"], ["party_seq"])
+    answers = ledger.where(F.col("status") == "success").groupBy("notice_id").agg(
+        F.min(utc_time(F.col("finished_at"))).alias("answered_at"))
+    orders = tables["notices"].select("notice_id", "deadline", "submission_id").join(
+        tables["submissions"].select("submission_id", "submitted_at"), "submission_id").drop("submission_id")
+    today = F.lit(it.as_date(as_of).isoformat()).cast("date")
+    found = stage(rows.select("notice_id", "court", "final_deadline").join(orders, "notice_id").join(answers, "notice_id", "left").select(
+        tx.same_name(F.col("court")).alias("court"), "answered_at",
+        (F.least("deadline", "final_deadline") < F.coalesce(F.to_date("answered_at"), today)).alias("late"),
+        (F.timestamp_diff("MICROSECOND", F.col("submitted_at"), F.col("answered_at")) / 3.6e9).alias("hours")), "courts")
+    counts = found.groupBy("court").agg(F.count("*").alias("notices"), F.count("answered_at").alias("answered"), F.count_if("late").alias("late"))
+    return counts.join(nearest_ranks(found, "court", "hours", [50, 90]), "court", "left").withColumnsRenamed(
+        {"p50": "p50_hours", "p90": "p90_hours"})

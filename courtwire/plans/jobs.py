@@ -13,11 +13,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtwire.functions import text as tx
+from courtwire.operators import documents as dc
 from courtwire.operators import enrich as en
 from courtwire.operators import inference as inf
 from courtwire.operators import intake as it
@@ -30,30 +32,50 @@ from courtwire.operators.render import render_responses
 from courtwire.plans.decisions import decision_rows
 from courtwire.sources import sinks
 from courtwire.sources import tables as tb
+from courtwire.sources.keyed import KeyedTable
 from courtwire.sources.staging import stage
 
 RESULT_COLUMNS = ["notice_id", "case_no", "notice_type", "party_count", "codes", "status", "error_category",
                   "letter_name", "sendable"]
 
 
+#: The part of an index of tried notices that holds a ledger from before it.
+LEDGER_PART = -1
+
+
+def tried_notices(spark: SparkSession, folder: str) -> KeyedTable:
+    """Index of the status of every notice that was tried, so that a run needn't read the ledger's history."""
+    return KeyedTable(spark, folder, "notice_id", "notice_id string, status string")
+
+
+def index_ledger(ledger: DataFrame, folder: str) -> None:
+    """Start an index with the notices that a ledger answered; doing so again replaces them."""
+    done = it.completed_notices(ledger).withColumn("status", F.lit(lt.SUCCESS))
+    tried_notices(ledger.sparkSession, folder).put(done, LEDGER_PART)
+
+
 def decide_notices(tables: dict[str, DataFrame], as_of: str | dt.date, days: int = 3, run_id: str = "r1",
                    mode: str = "deterministic", predict: inf.Predict | None = None,
                    targets: DataFrame | list[str] | None = None, ledger: DataFrame | None = None,
                    bank: str = "999", credentials_ok: bool = True,
-                   pending: DataFrame | None = None, calls: DataFrame | None = None) -> DataFrame:
+                   pending: DataFrame | None = None, calls: DataFrame | None = None,
+                   prompt: str | None = None, replies: str | None = None) -> DataFrame:
     """The lazy notice-level plan of one run: one row per notice with its decided parties.
 
     ``ledger`` (when given) removes notices already answered with success.
     ``pending`` replaces the intake query with given pending party rows, and
-    ``calls`` the model with a log of its earlier calls.
+    ``calls`` the model with a log of its earlier calls. ``prompt`` and the
+    folder ``replies`` go to the model step (``inference.route_decisions``).
     """
     if pending is None:
         pending = it.pending_party_rows(tables, as_of, days, targets)
     if ledger is not None:
         pending = it.skip_completed(pending, ledger)
     deduped = it.dedupe_parties(pending)
-    decided = decision_rows(tables, as_of, days, targets, credentials_ok=credentials_ok, pending=deduped)
-    routed = inf.route_decisions(render_responses(decided, bank=bank), mode, predict, calls=calls)
+    # Written before the letters are composed: one stage for both would exceed the size of generated code.
+    decided = stage(decision_rows(tables, as_of, days, targets, credentials_ok=credentials_ok, pending=deduped), "decisions")
+    routed = inf.route_decisions(render_responses(decided, bank=bank), mode, predict, calls=calls,
+                                 prompt=prompt, store=replies)
     groups = lt.group_notices(lt.party_paragraphs(routed))
     status = lt.notice_status(F.col("parties"))
     notices = groups.withColumn("_raw_case_no", F.col("case_no")).withColumn("status", status).withColumn(
@@ -103,7 +125,8 @@ def answer_notices(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
                    days: int = 3, run_id: str = "r1", mode: str = "deterministic",
                    predict: inf.Predict | None = None, targets: DataFrame | list[str] | None = None,
                    ledger: DataFrame | None = None, dry_run: bool = False, bank: str = "999",
-                   calls: DataFrame | None = None) -> DataFrame:
+                   calls: DataFrame | None = None, answered: str | None = None, prompt: str | None = None,
+                   replies: str | None = None) -> DataFrame:
     """Answer every pending notice of one run and write its outputs under ``out_dir``.
 
     Writes: ``letters`` (one JSON letter per notice, a folder per case),
@@ -112,10 +135,19 @@ def answer_notices(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
     ``outbox``. A dry run skips the completed-notice check and writes nothing;
     a run with nothing pending writes nothing either. Returns one row per
     answered notice.
+
+    ``answered`` is a folder with an index of tried notices (``index_ledger``)
+    that takes the place of ``ledger``: the run reads only the parts of it
+    that its notices fall into, and adds its own outcomes.
     """
     started = dt.datetime.now(dt.timezone.utc)
-    plan = decide_notices(tables, as_of, days, run_id, mode, predict, targets,
-                          None if dry_run else ledger, bank, calls=calls)
+    pending, index, part = None, None, zlib.crc32(run_id.encode())
+    if answered and not dry_run:
+        index = tried_notices(spark, answered)
+        pending = stage(it.pending_party_rows(tables, as_of, days, targets), "pending")
+        ledger = index.near(pending, but=part)
+    plan = decide_notices(tables, as_of, days, run_id, mode, predict, targets, None if dry_run else ledger, bank,
+                          pending=pending, calls=calls, prompt=prompt, replies=replies)
     if dry_run:
         return plan.select(*RESULT_COLUMNS)
 
@@ -127,6 +159,8 @@ def answer_notices(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
 
     done = store_letters(decided, os.path.join(out_dir, "letters"), run_id, started)
     sinks.append_ledger(ledger_rows(done), os.path.join(out_dir, "ledger"), run_id)
+    if index:
+        index.put(done, part)
 
     own = spark.read.parquet(os.path.join(out_dir, "ledger", f"run_id={run_id}"))
     sinks.write_run_summary(mo.run_summary(own, run_id=run_id, mode=mode), os.path.join(out_dir, "summaries"),
@@ -137,6 +171,39 @@ def answer_notices(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
     return done.select(*RESULT_COLUMNS)
 
 
+def dispatch_letters(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, run_id: str) -> DataFrame:
+    """Bundle the finished letters of a run into one reply per court mailbox.
+
+    Writes ``replies`` under ``out_dir``: a folder per mailbox with one JSON
+    line for each of its letters. Returns per ``mailbox`` the names of its
+    ``letters``, how many are ``held`` back (failed, not to be sent, or
+    without an address) and the earliest deadline, ``due``.
+    """
+    status = sinks.read_own_ledger(spark, os.path.join(out_dir, "ledger"), tb.SCHEMAS["ledger"]).where(
+        F.col("run_id") == run_id).select("notice_id", "status")
+    letters = spark.read.parquet(os.path.join(out_dir, "work", f"run_id={run_id}")).select(
+        "notice_id", "extraction_id", "letter_name", "document", "sendable")
+    address = F.regexp_replace(F.lower(F.coalesce("reply_email", F.lit(""))), r"(?U)^\s+|\s+$", "")
+    sources = tables["extractions"].dropDuplicates(["extraction_id"]).select("extraction_id", address.alias("mailbox"), "final_deadline")
+    found = letters.join(status, "notice_id").join(sources, "extraction_id").join(
+        tables["notices"].select("notice_id", "deadline"), "notice_id")
+    ready = (F.col("status") == lt.SUCCESS) & F.col("sendable") & (F.col("mailbox") != "")
+    found = stage(found.select("mailbox", "notice_id", "letter_name", "document", ready.alias("ready"),
+                               F.least("deadline", "final_deadline").alias("deadline")), "dispatch")
+    sinks.write_replies(found.where("ready").drop("ready"), os.path.join(out_dir, "replies"), run_id)
+    names = F.array_sort(F.collect_list(F.when(F.col("ready"), F.struct("notice_id", "letter_name"))))
+    return found.groupBy("mailbox").agg(
+        F.transform(names, lambda x: x["letter_name"]).alias("letters"), F.count_if(~F.col("ready")).alias("held"),
+        F.min(F.when(F.col("ready"), F.col("deadline"))).alias("due"))
+
+
+def file_documents(files: DataFrame, cases: DataFrame, folder: str) -> DataFrame:
+    """Match every scanned document to its case and write the cases without one to ``folder``."""
+    matched = stage(dc.match_documents(files, cases), "documents")
+    dc.cases_without_document(matched, cases).write.mode("overwrite").parquet(folder)
+    return matched
+
+
 def retry_failed(spark: SparkSession, tables: dict[str, DataFrame], ledger: DataFrame, out_dir: str,
                  as_of: str | dt.date, run_id: str, summaries: DataFrame | None = None, **kwargs) -> DataFrame:
     """Gate the latest run and rerun its retryable failures as targeted cases.

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtwire.functions import text as tx
+from courtwire.operators import claims as cl
+from courtwire.operators import documents as dc
 from courtwire.operators import enrich as en
 from courtwire.operators import inference as inf
 from courtwire.operators import intake as it
 from courtwire.operators import letters as lt
+from courtwire.operators import lookups as lk
 from courtwire.operators import monitor as mo
 from courtwire.operators import review as rv
 from courtwire.operators import rules as ru
@@ -28,7 +31,8 @@ from courtwire.plans import jobs
 from courtwire.plans.decisions import decision_rows
 from courtwire.sources import sinks
 from courtwire.sources import tables as tb
-from courtwire.sources.staging import shared_folder
+from courtwire.sources.staging import shared_folder, stage
+from courtwire.streaming.lookup_health import watch_lookups
 
 AS_OF = "2026-03-31"
 RUN_DAYS = 3
@@ -427,6 +431,36 @@ def double_blocked_balances_q(spark: SparkSession, base: str) -> DataFrame:
     return rv.double_blocked_balances(_decided(spark, base))
 
 
+def court_response_times_q(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    t = _tables(spark, base, ["extractions", "submissions", "notices", "ledger"])
+    return rv.court_response_times(t, t["ledger"], as_of)
+
+
+def plan_freezes_q(spark: SparkSession, base: str) -> DataFrame:
+    """What each pending block order gets of the customer's balance."""
+    pending = it.skip_completed(_decided(spark, base), tb.read_table(spark, base, "ledger"))
+    return cl.plan_freezes(cl.balance_claims(pending))
+
+
+def unexplained_lookups_q(spark: SparkSession, base: str) -> DataFrame:
+    """Customer lookups without a recent order that names the customer."""
+    t = _tables(spark, base, ["notices", "submissions", "parties", "tax_id_vault", "directory", "registry", "product_replies"])
+    return lk.unexplained_lookups(t["product_replies"], lk.naming_orders(t))
+
+
+def lookup_health_q(spark: SparkSession, base: str) -> DataFrame:
+    """Calls and failures per product and hour, counted from the call log as a stream."""
+    out = shared_folder(spark, "lookup-health")
+    return watch_lookups(spark, f"{base}/product_replies.parquet*", f"{out}/out", f"{out}/checkpoint")
+
+
+def file_court_documents_q(spark: SparkSession, base: str) -> DataFrame:
+    """The case of every scanned court document."""
+    t = _tables(spark, base, ["source_files", "extractions"])
+    filed = jobs.file_documents(t["source_files"], t["extractions"], shared_folder(spark, "cases-without-document"))
+    return filed.select("url", "match", dc.written_number(F.col("case_digits")).alias("case_no"))
+
+
 # ---------------------------------------------------------------- ledger, monitoring, shadow
 
 def _ledger(spark: SparkSession, base: str) -> DataFrame:
@@ -547,6 +581,14 @@ def answer_notices_batch_q(spark: SparkSession, base: str, as_of: str = AS_OF, d
     return jobs.answer_notices(spark, t, out, as_of, days, run_id, ledger=t["ledger"])
 
 
+def dispatch_letters_q(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = RUN_DAYS, run_id: str = "r1") -> DataFrame:
+    """The replies to court mailboxes after a run."""
+    t = _run_tables(spark, base)
+    out = shared_folder(spark, "dispatch")
+    jobs.answer_notices(spark, t, out, as_of, days, run_id, ledger=t["ledger"])
+    return jobs.dispatch_letters(spark, t, out, run_id)
+
+
 def answer_notices_dry_run_q(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = RUN_DAYS,
                              run_id: str = "r1") -> DataFrame:
     t = _tables(spark, base, tb.INTAKE_TABLES + tb.LOOKUP_TABLES)
@@ -562,7 +604,7 @@ def retry_failed_notices_q(spark: SparkSession, base: str, as_of: str = AS_OF) -
 # ---------------------------------------------------------------- responses and letters
 
 def _rendered(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = SPAN_DAYS) -> DataFrame:
-    return render_responses(_decided(spark, base, as_of, days))
+    return render_responses(stage(_decided(spark, base, as_of, days), "decisions"))
 
 
 def render_responses_q(spark: SparkSession, base: str) -> DataFrame:
@@ -587,7 +629,7 @@ def append_addenda_q(spark: SparkSession, base: str, bank: str = en.DEFAULT_BANK
 
 
 def _letter_groups(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = SPAN_DAYS) -> DataFrame:
-    decided = it.dedupe_parties(_decided(spark, base, as_of, days))
+    decided = stage(it.dedupe_parties(_decided(spark, base, as_of, days)), "decisions")
     routed = inf.route_decisions(render_responses(decided), "deterministic")
     return lt.group_notices(lt.party_paragraphs(routed))
 

@@ -77,6 +77,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("reply_id", T.LongType()), ("customer_id", S), ("product", S), ("fetched_at", TS),
         ("http_status", T.IntegerType()), ("payload", S), ("error", S),
     ),
+    "source_files": _schema(("url", S), ("name", S), ("folder", S)),
     "model_replies": _schema(
         ("call_id", T.LongType()), ("party_id", S), ("called_at", TS), ("reply", S), ("error", S),
     ),
@@ -112,9 +113,18 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
 
 
 def read_table(spark: SparkSession, base: str, name: str, validate: bool = True) -> DataFrame:
-    """Read one table under ``base`` with its declared schema."""
-    path = table_path(base, name)
+    """Read one table with its declared schema.
+
+    ``base`` is a folder with a Parquet file or directory per table, or the
+    name of a catalog database that holds the tables.
+    """
     declared = SCHEMAS[name]
+    if "/" not in base and spark.catalog.databaseExists(base):
+        found = spark.table(f"{base}.{name}")
+        if validate:
+            check_schema(found.schema, declared, name)
+        return found.select(*[f.name for f in declared.fields])
+    path = table_path(base, name)
     if not validate:
         return spark.read.schema(declared).parquet(path)
     # The footers are read once: the validated frame is the one returned, its
