@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -218,10 +219,67 @@ def test_page_text_in_elements_with_layout_classes(spark):
                       f'</body><body class="right-sidebar">{text}') == [want] * 4
 
 
+def test_layouts_of_a_site(spark):
+    """What stays and what goes on sites with several layouts; each body is filled for four pages."""
+    many = " ".join(f"<p>Step {{0}}{c}.</p>" for c in "abc")
+    steps = [f"Step {{0}}{c}." for c in "abc"]
+    layouts = {
+        '<article class="post comments-open"><p>A{0}.</p></article>': ["A{0}."],
+        '<article id="newsletter-42"><p>B{0}.</p><section class="comments"><article class="comment"><p>Me too {0}</p></article></section></article>': ["B{0}."],
+        '<main class="with-comments"><p>C{0}.</p></main>': ["C{0}."],
+        "<article><h1>Soup {0}</h1><h2>Ingredients</h2><ul><li>Salt {0}</li></ul><h2>Method</h2><p>Stir {0}.</p></article>":
+            ["Soup {0}", "Ingredients", "Salt {0}", "Method", "Stir {0}."],
+        "<article><p>D{0}.</p><h3>Newsletter</h3><p>Join our club today!</p></article>": ["D{0}."],
+        f"<article>{many}<div>Share this page</div>{many}</article>": steps + steps,
+        "<article><dl><dt>Born</dt><dd>18{0}</dd></dl><table><tr><td>Height</td><td>{0} m</td></tr></table></article>":
+            ["Born", "18{0}", "Height", "{0} m"],
+        '<div class="promo"><main><p>E{0}.</p></main></div><div class="promo"><p>Buy {0}!</p></div>': ["E{0}."],
+        "<article><p>F{0}.<p>Unclosed {0}<blockquote>Said {0}</blockquote></article><aside>Also {0}</aside>": ["F{0}.", "Unclosed {0}", "Said {0}"],
+        "<div><p>G{0}, a page of plain blocks.</p></div><div><p>All rights reserved.</p></div>": ["G{0}, a page of plain blocks."],
+        '<article><p title="a > b">H{0}.</p><p class="x>I{0}.</p></article>': ["H{0}.", "I{0}."],
+    }
+    rows = [(10 * site + k, f"http://s{site}.example/{k}", f"<html><body>{body.format(k)}</body></html>")
+            for site, body in enumerate(layouts) for k in range(4)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in pages.main_text(df).collect()}
+    assert got == {10 * site + k: "\n".join(want).format(k) for site, want in enumerate(layouts.values()) for k in range(4)}
+
+
+def test_near_copies_of_a_page_keep_their_text(spark):
+    texts = [[f"Paragraph {n} that all copies have." for n in range(30)] for _ in range(5)]
+    for k, paragraphs in enumerate(texts):
+        paragraphs[7 * k] = f"A paragraph that only copy {k} has."
+    bodies = ["<article>" + "".join(f"<p>{t}</p>" for t in paragraphs) + "</article>" for paragraphs in texts]
+    assert page_texts(spark, *bodies) == ["\n".join(paragraphs) for paragraphs in texts]
+
+
+def test_repeated_blocks_become_groups_and_missing_ones_optional():
+    def plain(groups):
+        return " ".join(g.label + "+" * g.repeated + "?" * g.optional for g in groups)
+
+    def read(paths):
+        return pages.layout([(path, "", 0) for path in paths.split()])
+
+    assert plain(read("h p p p h p h p p f")) == "(h p)+ f"
+    assert plain(pages.align(read("t h p h p f"), read("t h p x f"))) == "t (h p)+ x? f"
+    assert plain(pages.align(read("t p"), read("t p p q"))) == "t p+ q?"
+
+
+@pytest.mark.parametrize("broken", ["a <b ", 'a <b "', "<p>a <b '", "<!-- ", "<script>", "<", "</", "<p><div>", "<!a "])
+def test_long_broken_markup_ends(broken):
+    begin = time.monotonic()
+    pages.layout(pages.article_blocks(pages.blocks(broken * (1_000_000 // len(broken)))))
+    assert time.monotonic() - begin < 30
+
+
 @pytest.mark.parametrize("operator", [simhash.near_duplicates, licenses.find_licenses, repeats.remove_repeats])
 def test_empty_tables_give_empty_results(docs, operator):
     assert operator(docs.where("false")).count() == 0
 
 
+def test_no_pages_give_none(spark):
+    assert pages.main_text(spark.createDataFrame([], "page_id long, url string, html string, site string, wrapper string")).count() == 0
+
+
 def test_vocabulary_is_given_by_the_environment():
     assert os.path.dirname(vocabulary()) == os.environ["TOKENIZER_DIR"]
