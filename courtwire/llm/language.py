@@ -13,8 +13,11 @@ Predictions read whole texts.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -51,22 +54,32 @@ def _slots(codes: np.ndarray) -> list[np.ndarray]:
     return found
 
 
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """For every code point 2 if it is a letter, 1 if it is a mark that joins one, else 0."""
+    kinds = (category(chr(i))[0] for i in range(sys.maxunicode + 1))
+    return np.fromiter(({"L": 2, "M": 1}.get(kind, 0) for kind in kinds), dtype=np.uint8, count=sys.maxunicode + 1)
+
+
 def _letters(text: str | None) -> np.ndarray:
-    """Lower-case code points with every run of other characters as one space; empty without a letter."""
+    """Lower-case code points with every run of other characters as one space; empty without a letter.
+
+    Marks count only next to letters: those on their own, digits and symbols are other characters.
+    """
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    letter = _LETTER[np.minimum(codes, len(_LETTER) - 1)]
-    if not letter.any():
+    kinds = _kinds()[codes]
+    if not (kinds == 2).any():
         return codes[:0]
+    letter = kinds > 0
+    if (kinds == 1).any():
+        first = np.flatnonzero(np.diff(letter, prepend=~letter[0]))
+        letter = np.repeat(np.maximum.reduceat(kinds, first) == 2, np.diff(first, append=len(codes)))
     codes = np.where(letter, codes, np.uint32(32))
     keep = letter.copy()
     keep[1:] |= letter[:-1]
     return np.concatenate([[np.uint32(32)], codes[keep]])
 
 
-#: Whether each code point of the basic plane is a letter or a mark that joins one; those above count as letters.
-_LETTER = np.array([chr(i).isalpha() or 0x0300 <= i < 0x0370 for i in range(0x10000)] + [True])
-
-
 def _pieces(codes: np.ndarray) -> Iterator[np.ndarray]:
     """Overlapping pieces that hold each n-gram of the longest length once."""
     step = PIECE - max(GRAMS) + 1

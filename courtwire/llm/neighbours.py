@@ -70,13 +70,23 @@ class Forest:
     def search(self, ids: np.ndarray, rows: np.ndarray, enough: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places and cosines of each query's nearest candidates, without the query's own row."""
         unit = rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
-        low, high = self.ranges(self.strings(unit), enough)
+        strings = self.strings(unit)
+        low, high = self.ranges(strings, enough)
         marked = np.zeros(len(self.ids), dtype=bool)
-        for q in range(len(ids)):
+
+        def others(q: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
             marked[:] = False
             for tree in range(len(self.order)):
-                marked[self.order[tree, low[tree, q]: high[tree, q]]] = True
-            near = np.flatnonzero(marked & (self.ids != ids[q]))
+                marked[self.order[tree, low[tree]: high[tree]]] = True
+            return np.flatnonzero(marked & (self.ids != ids[q]))
+
+        for q in range(len(ids)):
+            near, counted = others(q, low[:, q], high[:, q]), enough
+            # The trees can all hold the same few rows; then the search goes on upwards.
+            while len(near) < self.wanted and counted < self.order.size:
+                counted *= 2
+                ends = self.ranges(strings[:, q: q + 1], min(counted, self.order.size))
+                near = others(q, *(end[:, 0] for end in ends))
             rough = self.unit[near] @ unit[q]
             if len(near) > self.wanted:
                 last = np.partition(rough, -self.wanted)[-self.wanted]

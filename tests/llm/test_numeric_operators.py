@@ -60,6 +60,24 @@ def test_nearest_neighbours_reach_the_recall(spark, vectors):
     assert neighbours.nearest(df.where("vec_id < 3"), df.where("vec_id = 0")).count() == 2
 
 
+@pytest.mark.parametrize("copies", [1, 2, 4, 5])
+def test_every_query_has_all_its_neighbours(spark, copies):
+    """Near copies fill the top of every tree with the same few rows; ties go to the smaller id."""
+    draw = np.random.default_rng(copies)
+    rows = np.repeat(draw.standard_normal((900 // copies, 12)), copies, axis=0)
+    rows[copies:] *= 1 + 1e-3 * draw.standard_normal((len(rows) - copies, 12))
+    df = spark.createDataFrame([(k, [float(x) for x in v]) for k, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(df, df.where("vec_id % 9 = 0")).toPandas()
+    sizes = found.groupby("query_id").size()
+    assert len(sizes) == (len(rows) + 8) // 9 and (sizes == 5).all()
+    for _, own in found.sort_values("rank").groupby("query_id"):
+        assert own["rank"].tolist() == [1, 2, 3, 4, 5]
+        places = list(zip(-own["score"], own["vec_id"]))
+        assert places == sorted(places)
+    assert found[found["query_id"] == 0].sort_values("rank")["vec_id"].tolist()[: copies - 1] == list(range(1, copies))
+    assert neighbours.nearest(df.where("false"), df).count() == 0
+
+
 def test_a_mix_meets_its_targets(spark):
     """One source holds a third of all rows, one is too small for its share, one has no name."""
     rows = spark.range(6000).select(

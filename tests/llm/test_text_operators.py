@@ -10,11 +10,13 @@ import os
 import random
 import time
 from collections import Counter
+from zlib import crc32
 
+import numpy as np
 import pytest
 import xxhash
 
-from courtwire.llm import language, licenses, pages, repeats, secrets, simhash
+from courtwire.llm import language, licenses, pages, queries, repeats, secrets, simhash
 from courtwire.llm.queries import vocabulary
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, component_id string"
@@ -65,6 +67,21 @@ def test_copies_of_a_text_count_once_in_training(spark, monkeypatch):
     assert learnt == [100]
 
 
+@pytest.mark.parametrize("text", ["\U0001f600", "١٢٣ ४५", "\u0301", "\u0301 12", "\U0001d7ce", "\u2167 \u2460", "", None])
+def test_texts_without_a_letter_have_no_language(text):
+    model = language.LanguageModel(("en",), np.zeros((language.SLOTS, 1)), np.zeros(1), 1.0)
+    assert language.predict(model, text) == ("und", 0.0)
+    assert language.predict(model, f"{text or ''} é")[0] == language.predict(model, "\U0001d51e")[0] == "en"
+
+
+def test_held_out_documents_teach_nothing(spark, tiny, monkeypatch):
+    taught = []
+    train = language.train
+    monkeypatch.setattr(language, "train", lambda rows: taught.append({r.doc_id for r in rows.select("doc_id").collect()}) or train(rows))
+    found = {r.doc_id: r.held_out for r in queries.document_languages(spark, tiny).collect()}
+    assert found == {k: crc32(str(k).encode()) % 4 == 2 for k in found} and taught == [{k for k, held in found.items() if not held}]
+
+
 def test_no_labels_teach_nothing(docs):
     model = language.train(docs.where("false"))
     assert language.predict(model, "text") == ("und", 0.0)
