@@ -2,17 +2,18 @@
 
 Every document gets a rate, the number of times the mix takes it on average.
 Among all rates that meet the token target of each source, those with the
-least relative entropy to taking every token once are an exponential tilt,
-exp(lambda of the source). The convex dual gives lambda by Newton's method;
-each source solves its own on the executors, from token sums that Spark adds
-up before any shuffle.
+least relative entropy to taking every document once are an exponential tilt:
+exp(lambda * size), at most ``MOST_COPIES``. Newton's method solves the convex
+dual for the lambda of each source. Documents are counted once by source and
+size class; gradient and curvature are sums over these classes, of which a
+source has a few hundred at most.
 
 Rates are then rounded into whole copies: everyone gets the whole part, and
-the documents with the lowest hash get one more, up to the threshold at which
-the source meets its target. What the length of the next document leaves open
-goes to shorter ones in the same way, a few times over, and to one longer
-document if that comes closer than none. Thresholds are found in two levels of
-histograms over the hash, so that no source is gathered or sorted.
+documents get one more in the order of a hash less the rest of their rate, up
+to the threshold at which the source meets its target. What the length of the
+next document leaves open goes to shorter ones in the same way, a few times
+over, and to one longer document if that comes closer than none. Thresholds
+are found in two levels of histograms, so that no source is gathered or sorted.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from courtwire.sources.staging import stage
 MOST_COPIES = 3
 WEIGHTS = (1, 2, 3)
 NEWTON_STEPS = 60
+#: Size classes for each doubling of the size, and a lambda beyond any solution.
+CLASSES = 32
+FARTHEST = 1000.0
 CELLS = 1024
 #: Each pass over a source takes documents of at most this multiple of the tokens still missing.
 PASSES = (float("inf"), 0.25, 0.25, 1.0)
@@ -61,11 +65,33 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most:
         F.lit(float(most)) * F.col("source_size"), F.col("level") * F.col("weight")).alias("target"))
 
 
-def tilt(size: Column, target: Column, steps: int = NEWTON_STEPS) -> Column:
-    """lambda with size * exp(lambda) = target, the minimum of size * exp(lambda) - target * lambda."""
-    newton = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.lit(0.0),
-                         lambda at, _: at + target / (size * F.exp(at)) - 1)
-    return F.when((size > 0) & (target > 0), newton)
+def tilt(classes: Column, target: Column, most: int = MOST_COPIES, steps: int = NEWTON_STEPS) -> Column:
+    """The lambda at which ``classes`` meet ``target``: sum(held * min(most, exp(lambda * size))) = target.
+
+    ``classes`` is an array of structs: ``held``, the tokens of all documents
+    of a size, and ``size``. Steps that would leave the range in which the
+    solution is known to lie go to its middle instead.
+    """
+    def sums(at: Column) -> Column:
+        def add(found: Column, c: Column) -> Column:
+            taken = c["held"] * F.exp(at * c["size"])
+            capped = taken >= most * c["held"]
+            return F.struct((found["sum"] + F.when(capped, most * c["held"]).otherwise(taken)).alias("sum"),
+                            (found["slope"] + F.when(capped, 0.0).otherwise(taken * c["size"])).alias("slope"))
+        return F.aggregate(classes, F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("slope")), add)
+
+    def newton(state: Column, _: Column) -> Column:
+        def move(found: Column) -> Column:
+            over = found["sum"] > target
+            low, high = F.when(over, state["low"]).otherwise(state["at"]), F.when(over, state["at"]).otherwise(state["high"])
+            next_ = state["at"] - F.try_divide(found["sum"] - target, found["slope"])
+            inside = F.coalesce((next_ > low) & (next_ < high), F.lit(False))
+            return F.struct(low.alias("low"), high.alias("high"), F.when(inside, next_).otherwise((low + high) / 2).alias("at"))
+        # A list of one, so that the sums are worked out once.
+        return F.get(F.transform(F.array(sums(state["at"])), move), 0)
+
+    start = F.struct(F.lit(-FARTHEST).alias("low"), F.lit(FARTHEST).alias("high"), F.lit(0.0).alias("at"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, newton, lambda state: state["at"])
 
 
 def _drawn(seed: int) -> list[Column]:
@@ -75,18 +101,25 @@ def _drawn(seed: int) -> list[Column]:
 
 
 def source_rates(sized: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
-    """One row for each source of ``sized(of, size, draw)``: its totals, ``rate``, ``whole`` copies and ``extra``.
+    """One row for each source of ``sized(of, size, draw)``: its totals, ``lambda`` and ``extra``.
 
-    A document gets one copy more if some entry ``limit, longest`` of
-    ``extra`` is above its draw and not below its size.
+    A document gets one copy more than the whole part of its rate if some
+    entry ``limit, longest`` of ``extra`` is above its place and not below its size.
     """
     sources = source_targets(sized.groupBy("of.source").agg(F.sum("size").alias("source_size")), weights, most)
-    # Rounded, so that a whole rate doesn't end just below the whole number.
-    rate = F.round(F.least(F.lit(float(most)), F.exp(tilt(F.col("source_size"), F.col("target")))), 9)
-    rates = sources.withColumn("rate", rate).withColumn("whole", F.floor("rate"))
-    missing = F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))
-    rates = stage(rates.select(F.struct("source").alias("of"), "source_size", "target", "rate", "whole",
-                               missing.alias("missing")), "rates")
+    classes = sized.where("size > 0").groupBy("of", F.floor(F.log2("size") * CLASSES).alias("class")).agg(
+        F.sum("size").cast("double").alias("held"), F.avg("size").alias("size"))
+    classes = classes.groupBy("of").agg(F.array_sort(F.collect_list(F.struct("size", "held"))).alias("classes"))
+    # A source that takes all it can needs no tilt.
+    open_ = F.col("target") < most * F.col("source_size")
+    rates = stage(sources.withColumn("of", F.struct("source")).join(classes, "of", "left").select(
+        "of", "source_size", "target", F.when(open_, tilt(F.col("classes"), F.col("target"), most)).alias("lambda")), "rates")
+
+    sized = stage(_with_rate(sized.join(rates, "of"), most).select("of", "size", "draw", "whole"), "rated")
+    taken = sized.groupBy("of").agg(F.sum(F.col("whole") * F.col("size")).alias("whole_sum"))
+    rates = rates.join(taken, "of").withColumn("missing", F.greatest(F.lit(0.0), F.col("target") - F.col("whole_sum"))).drop("whole_sum")
+    rates = stage(rates, "missing")
+    sized = sized.where(F.col("whole") < most)
 
     gaps = rates.select("of", "missing", F.array().cast("array<struct<limit:long,longest:double>>").alias("extra"))
 
@@ -108,8 +141,17 @@ def source_rates(sized: DataFrame, weights: tuple[int, ...], most: int) -> DataF
     return stage(rates.drop("missing").join(gaps.select("of", "extra"), "of", "left"), "limits")
 
 
+def _with_rate(rows: DataFrame, most: int) -> DataFrame:
+    """Add ``rate`` and its ``whole`` part, and turn ``draw`` into the document's place in the order of rounding."""
+    rate = F.least(F.lit(float(most)), F.coalesce(F.exp(F.col("lambda") * F.col("size")), F.lit(float(most))))
+    # Rounded, so that a whole rate doesn't end just below the whole number.
+    rows = rows.withColumn("rate", F.round(rate, 9)).withColumn("whole", F.floor("rate"))
+    last = CELLS * CELLS
+    return rows.withColumn("draw", F.floor((F.col("draw") + last * (1 - F.col("rate") + F.col("whole"))) / 2).cast("long"))
+
+
 def _one_more() -> Column:
-    """Whether a document is below some limit of its source."""
+    """Whether a document's place is below some limit of its source."""
     return F.exists("extra", lambda x: (F.col("draw") < x["limit"]) & (F.col("size") <= x["longest"]))
 
 
@@ -129,7 +171,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_CO
     once. Repeated rows share one draw, so they are taken alike; reruns agree.
     """
     sized = stage(docs.select("doc_id", *_drawn(seed)), "sizes")
-    mixed = sized.join(source_rates(sized.drop("doc_id"), weights, most), "of").withColumn("copies", _copies(most))
+    rates = source_rates(sized.drop("doc_id"), weights, most)
+    mixed = _with_rate(sized.join(rates, "of"), most).withColumn("copies", _copies(most))
     return mixed.select("doc_id", "of.source", "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"), "rate",
                         "copies", (F.col("size") * F.col("copies")).alias("taken"))
 
@@ -142,7 +185,8 @@ def repeat_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most:
     by id: rows that share an id, or have none, are taken each for itself.
     """
     rates = source_rates(stage(docs.select(*_drawn(seed)), "sizes"), weights, most)
-    rows = docs.select(F.struct("*").alias("doc"), *_drawn(seed)).join(rates, "of").withColumn("copies", _copies(most))
+    rows = docs.select(F.struct("*").alias("doc"), *_drawn(seed)).join(rates, "of")
+    rows = _with_rate(rows, most).withColumn("copies", _copies(most))
     return rows.where("copies > 0").select(
         "doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select("doc.*")
 

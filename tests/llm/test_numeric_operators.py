@@ -96,6 +96,31 @@ def test_a_mix_meets_its_targets(spark):
     assert found.sort_values("doc_id")["taken"].tolist() == again.sort_values("doc_id")["taken"].tolist()
 
 
+def test_rates_are_those_of_least_entropy(spark):
+    """Sizes of one class each, so that a plain solver must find the same lambda."""
+    sizes = {"less": [3, 3, 10, 40, 200], "more": [1, 2, 5, 9, 70], "equal": [4, 8]}
+    targets = {"less": 90.0, "more": 150.0, "equal": 12.0}
+    rows = [(k, targets[k], [{"held": float(s * v.count(s)), "size": float(s)} for s in sorted(set(v))]) for k, v in sizes.items()]
+    df = spark.createDataFrame(rows, "k string, target double, classes array<struct<held:double,size:double>>")
+    got = {r.k: r.at for r in df.select("k", mixing.tilt(F.col("classes"), F.col("target")).alias("at")).collect()}
+    for k, v in sizes.items():
+        low, high = -50.0, 50.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            over = sum(s * min(3, math.exp(min(9, middle * s))) for s in v) > targets[k]
+            low, high = (low, middle) if over else (middle, high)
+        assert got[k] == pytest.approx(low, abs=1e-9)
+
+
+def test_longer_documents_make_up_for_a_source(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.expr("repeat('w ', cast(1 + id % 50 as int))").alias("text"),
+                                    F.expr("if(id % 4 = 0, 'a', 'b')").alias("source"))
+    rates = mixing.mix(docs).groupBy("source", "size").agg(F.min("rate").alias("low"), F.max("rate").alias("high"), F.avg("copies").alias("copies"))
+    found = rates.orderBy("source", "size").toPandas()
+    assert (found["low"] == found["high"]).all() and (found["copies"] - found["low"]).abs().mean() < 0.2
+    assert found[found["source"] == "a"]["low"].is_monotonic_increasing and found[found["source"] == "b"]["low"].is_monotonic_decreasing
+
+
 def test_targets_share_by_weight_up_to_three_times_the_size(spark):
     sources = spark.createDataFrame([("a", 100), ("b", 10), ("c", 70), (None, 20)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sources).collect()}
