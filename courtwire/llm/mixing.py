@@ -104,7 +104,8 @@ def source_rates(sized: DataFrame, weights: tuple[int, ...], most: int) -> DataF
     """One row for each source of ``sized(of, size, draw)``: its totals, ``lambda`` and ``extra``.
 
     A document gets one copy more than the whole part of its rate if some
-    entry ``limit, longest`` of ``extra`` is above its place and not below its size.
+    entry ``limit, longest`` of ``extra`` is above its place and not below its
+    size, and another one if such an entry is marked ``again``.
     """
     sources = source_targets(sized.groupBy("of.source").agg(F.sum("size").alias("source_size")), weights, most)
     classes = sized.where("size > 0").groupBy("of", F.floor(F.log2("size") * CLASSES).alias("class")).agg(
@@ -121,14 +122,15 @@ def source_rates(sized: DataFrame, weights: tuple[int, ...], most: int) -> DataF
     rates = stage(rates, "missing")
     sized = sized.where(F.col("whole") < most)
 
-    gaps = rates.select("of", "missing", F.array().cast("array<struct<limit:long,longest:double>>").alias("extra"))
+    gaps = rates.select("of", "missing", F.array().cast("array<struct<limit:long,longest:double,again:boolean>>").alias("extra"))
 
-    def still_open(most_missing: float) -> DataFrame:
+    def still_open(most_missing: float, again: bool = False) -> DataFrame:
         fits = (F.col("size") > 0) & (F.col("size") <= most_missing * F.col("missing"))
-        return sized.join(gaps.where("missing > 0"), "of").where(fits & ~_one_more())
+        room = F.col("whole") + _more(False) < most if again else _more(False) == 0
+        return sized.join(gaps.where("missing > 0"), "of").where(fits & room)
 
-    def with_limit(found: DataFrame, most_missing: float) -> DataFrame:
-        entry = F.struct("limit", (most_missing * F.col("missing")).alias("longest"))
+    def with_limit(found: DataFrame, most_missing: float, again: bool = False) -> DataFrame:
+        entry = F.struct("limit", (most_missing * F.col("missing")).alias("longest"), F.lit(again).alias("again"))
         return stage(gaps.join(found, "of", "left").select(
             "of", F.coalesce("rest", "missing").alias("missing"),
             F.when(F.col("limit").isNull(), F.col("extra")).otherwise(F.array_append("extra", entry)).alias("extra")), "filled")
@@ -136,6 +138,9 @@ def source_rates(sized: DataFrame, weights: tuple[int, ...], most: int) -> DataF
     for share in PASSES:
         found = _fill(still_open(share).select("of", "draw", "size"), gaps.select("of", "missing"))
         gaps = with_limit(found.withColumnRenamed("missing", "rest"), share)
+    # Where only long documents are left, short ones are taken once more.
+    found = _fill(still_open(1.0, again=True).select("of", "draw", "size"), gaps.select("of", "missing"))
+    gaps = with_limit(found.withColumnRenamed("missing", "rest"), 1.0, again=True)
     # All that are left are too long. The next one is taken where it exceeds the target by less than is missing.
     gaps = with_limit(still_open(2).groupBy("of").agg((F.min("draw") + 1).alias("limit"), F.lit(0.0).alias("rest")), 2)
     return stage(rates.drop("missing").join(gaps.select("of", "extra"), "of", "left"), "limits")
@@ -150,15 +155,16 @@ def _with_rate(rows: DataFrame, most: int) -> DataFrame:
     return rows.withColumn("draw", F.floor((F.col("draw") + last * (1 - F.col("rate") + F.col("whole"))) / 2).cast("long"))
 
 
-def _one_more() -> Column:
-    """Whether a document's place is below some limit of its source."""
-    return F.exists("extra", lambda x: (F.col("draw") < x["limit"]) & (F.col("size") <= x["longest"]))
+def _more(again: bool) -> Column:
+    """1 if a document's place is below some limit of its source in the first passes, or in the one that takes it ``again``."""
+    below = F.exists("extra", lambda x: (F.col("draw") < x["limit"]) & (F.col("size") <= x["longest"]) & (x["again"] == F.lit(again)))
+    return F.coalesce(below, F.lit(False)).cast("int")
 
 
 def _copies(most: int) -> Column:
     """Copies of a document beside the rates of its source."""
     return F.when(F.col("size") == 0, 1).otherwise(
-        F.least(F.lit(most), F.col("whole") + F.coalesce(_one_more(), F.lit(False)).cast("int"))).cast("long")
+        F.least(F.lit(most), F.col("whole") + _more(False) + _more(True))).cast("long")
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 17) -> DataFrame:
