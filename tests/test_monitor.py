@@ -48,6 +48,18 @@ def test_nearest_rank_percentiles(spark):
     assert stats["total_secs"] == 550.0 and stats["max_secs"] == 100.0
 
 
+def test_percentiles_with_ties_equal_a_sort(spark):
+    import datetime as dt
+    rnd, runs = random.Random(3), [dt.date(2026, 3, 30), dt.date(2026, 3, 31), None]
+    rows = [(rnd.choice(runs), f"t{i}", f"n{i}", "c", "BLOQUEIO", "success", "NONE", rnd.choice([0.0, 0.5, rnd.random() * 90]), "")
+            for i in range(2000)]
+    found = {r.run_date: (r.p0, r.p50, r.p95, r.p100) for r in mo.duration_stats(records(spark, rows), [0, 50, 95, 100]).collect()}
+    assert len(found) == 3
+    for run, ranks in found.items():
+        held = sorted(r[7] for r in rows if r[0] == run)
+        assert ranks == tuple(held[max(1, -(-p * len(held) // 100)) - 1] for p in (0, 50, 95, 100))
+
+
 def test_slo_health_and_gate(spark):
     import datetime as dt
     day = dt.date(2026, 3, 31)
