@@ -85,6 +85,10 @@ SHORT_RUNS = 10
 #: How many words apart two diagonals of one copy may lie.
 DRIFT = 3
 
+#: Bytes of text that are hashed at once, and rows that are handed on at once.
+PIECE = 1 << 20
+ROWS_AT_ONCE = 200_000
+
 #: Odd multiplier of the byte hash and its inverse modulo 2**64.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -109,6 +113,18 @@ def word_hashes(data: np.ndarray) -> np.ndarray:
         return h ^ (h >> np.uint64(32))
 
 
+def long_text_hashes(data: np.ndarray, piece: int = PIECE) -> np.ndarray:
+    """``word_hashes`` taken piece by piece, cut between words: the hashing needs many times a piece's bytes."""
+    found, start = [np.zeros(0, dtype=np.uint64)], 0
+    while start < len(data):
+        end = start + piece
+        while end < len(data) and WORD_BYTE[data[end]]:
+            end += 1
+        found.append(word_hashes(data[start:end]))
+        start = end
+    return np.concatenate(found)
+
+
 def gram_hashes(words: np.ndarray) -> np.ndarray:
     """A hash of each run of three words."""
     with np.errstate(over="ignore"):
@@ -146,20 +162,22 @@ def _rolling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = batch.column(0).to_numpy()
 
         def gathered() -> pa.RecordBatch:
-            at = np.repeat([k for k, _ in held], [len(g) for _, g in held])
-            words = np.concatenate([np.arange(-1, len(g) - 1, dtype=np.int32) for _, g in held])
+            at = np.repeat([k for k, _, _ in held], [len(g) for _, _, g in held])
+            words = np.concatenate([np.arange(first, first + len(g), dtype=np.int32) for _, first, g in held])
             return pa.RecordBatch.from_arrays(
-                [pa.array(rows[at]), ids.take(pa.array(at)), pa.array(words), pa.array(np.concatenate([g for _, g in held]))],
+                [pa.array(rows[at]), ids.take(pa.array(at)), pa.array(words), pa.array(np.concatenate([g for _, _, g in held]))],
                 names)
 
         for k, text in enumerate(batch.column(2)):
             data = text.as_buffer() if text.is_valid else b""
-            words = word_hashes(np.frombuffer(data or b"", dtype=np.uint8))
-            held.append((k, np.concatenate([[np.int64(len(words))], gram_hashes(words)])))
-            size += len(words)
-            if size > 200_000:
-                yield gathered()
-                held, size = [], 0
+            words = long_text_hashes(np.frombuffer(data or b"", dtype=np.uint8))
+            grams = np.concatenate([[np.int64(len(words))], gram_hashes(words)])
+            for start in range(0, len(grams), ROWS_AT_ONCE):
+                held.append((k, start - 1, grams[start: start + ROWS_AT_ONCE]))
+                size += len(held[-1][2])
+                if size >= ROWS_AT_ONCE:
+                    yield gathered()
+                    held, size = [], 0
         if held:
             yield gathered()
 

@@ -128,6 +128,37 @@ def test_targets_share_by_weight_up_to_three_times_the_size(spark):
     assert got == pytest.approx({"a": 34, "b": 30, "c": 102, None: 34})
 
 
+def plain_best_fit(lengths: list[int], capacities: tuple[int, ...]) -> tuple[list[int], list[int]]:
+    """Each piece's sequence and each sequence's final capacity, by looking at every open sequence."""
+    order = sorted(range(len(lengths)), key=lambda k: -lengths[k])
+    place, room, used, touched = [0] * len(lengths), [], [], []
+    for step, k in enumerate(order):
+        n = lengths[k]
+        fits = [b for b in range(len(room)) if room[b] >= n]
+        if fits:
+            chosen = min(fits, key=lambda b: (room[b], -touched[b]))
+        else:
+            def cost(c):
+                later = sum(lengths[j] for j in order[step + 1:] if lengths[j] <= c - n)
+                return c * (1 + c / packing.ATTENTION_EQUALS) / min(c, n + later)
+            chosen = len(room)
+            room.append(min((c for c in capacities if c >= n), key=lambda c: (cost(c), c)))
+            used.append(0)
+            touched.append(0)
+        place[k], touched[chosen] = chosen, step
+        room[chosen] -= n
+        used[chosen] += n
+    return place, [min(c for c in capacities if c >= u) for u in used]
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_best_fit_equals_a_plain_search(seed):
+    rnd = np.random.default_rng(seed)
+    lengths = rnd.integers(1, [20, 64, 33][seed % 3], rnd.integers(0, 200), endpoint=True)
+    place, offset, capacity = packing.best_fit(lengths, (8, 16, 32, 64))
+    assert (place.tolist(), capacity.tolist()) == plain_best_fit(lengths.tolist(), (8, 16, 32, 64))
+
+
 def test_packing_keeps_every_token_once(spark):
     texts = [(k, "word " * (k * 37 % 900)) for k in range(300)] + [(900, None), (901, "many words " * 9000), (5, "again")]
     counted = packing.count_tokens(spark.createDataFrame(texts, "doc_id long, text string"), vocabulary())

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import time
 from collections import Counter
 from zlib import crc32
@@ -110,6 +111,54 @@ def test_keys_in_groups_are_found_and_long_runs_end():
     secrets.find_secrets("-" * 5000 + "7d33a816d302b6 " + "some-long-slug-" * 500 + "3d", tokens)
 
 
+def test_secret_patterns_match_a_plain_search(spark):
+    rnd = random.Random(11)
+    # Made-up pieces of credentials, put together at random.
+    parts = ["password", "Api_Key", "apikey", "TOKEN", "secret", '"', "'", " ", "  ", ":", "=", "\n", "AKIA", "Q7Z", "A" * 9,
+             "0123456789abcdef", "deadbeef" * 2, "f", "x/+_.=-", "é", "😀", "ſecret"]
+    texts = ["".join(rnd.choices(parts, k=rnd.randrange(30))) for _ in range(3000)]
+    found = {r.doc_id: r for r in secrets.scan(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary()).collect()}
+    name = r"""([pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|"""\
+           r"""[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    counts = Counter()
+    for k, text in enumerate(texts):
+        spans = [(m.start(), 0, f"assign:{m.start()}:{m.end()}") for m in re.finditer(name, text) if len(m[2]) >= 8]
+        spans += [(m.start(), 1, f"access:{m.start()}:{m.end()}") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+        spans += [(m.start(), 2, f"hex:{m.start()}:{m.end()}") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+        want = ",".join(span for _, _, span in sorted(spans))
+        kinds = Counter(kind for _, kind, _ in spans)
+        assert (found[k].n_assign, found[k].n_access, found[k].n_hex) == (kinds[0], kinds[1], kinds[2])
+        assert found[k].base_sha256 == hashlib.sha256(want.encode()).hexdigest()
+        assert set(filter(None, want.split(","))) <= set(found[k].spans.split(","))
+        counts += kinds
+    assert min(counts[kind] for kind in range(3)) > 20
+
+
+def test_licence_phrases_match_a_plain_search(spark):
+    rnd = random.Random(12)
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    parts = [*phrases, *phrases, "under the MIT", "cc", "by", "nc", "license", "Version", "2", "é", "ÉTÉ", "mit"]
+    texts = [rnd.choice([" ", "-", ", "]).join(rnd.choices(parts, k=rnd.randrange(12))) for _ in range(300)]
+    texts.append("mit " * 250_000 + "cc by nc")
+    found = {r.doc_id: r for r in licenses.find_licenses(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for k, text in enumerate(texts):
+        lower = "".join(c.lower() if c.isascii() else c for c in text)
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+        places = [(at, label) for phrase, label in phrases.items() for at in range(len(words))
+                  if words[at] == phrase.split()[0] and words[at: at + len(phrase.split())] == phrase.split()]
+        starts = [at for at, _ in places]
+        assert tuple(found[k])[1:6] == (len(words), len(places), min(starts, default=None), max(starts, default=None),
+                                        ",".join(sorted({label for _, label in places}))), text[:200]
+
+
+@pytest.mark.parametrize("piece", [1, 7, 64, 10_000])
+def test_words_hash_alike_in_pieces(piece):
+    data = np.frombuffer((prose("en", 5) + " été,, " + "x" * 90 + " 日本語 ").encode(), dtype=np.uint8)
+    assert licenses.long_text_hashes(data, piece).tolist() == licenses.word_hashes(data).tolist()
+
+
 def test_licence_phrases_and_notices(spark):
     notice = "Permission is hereby granted, free of any charge, to any person obtaining a copy of this software"
     rows = spark.createDataFrame(
