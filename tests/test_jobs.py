@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -88,8 +89,6 @@ def test_odd_tables_run_end_to_end(spark, odd):
 
 
 def test_success_without_a_stored_letter_is_a_failure(spark):
-    import datetime as dt
-
     rows = spark.createDataFrame(
         [("a", "text", "success", "NONE"), ("b", "", "success", "NONE"), ("c", None, "certs_missing", "CERTS_MISSING")],
         "notice_id string, body string, status string, error_category string").selectExpr(
@@ -100,6 +99,21 @@ def test_success_without_a_stored_letter_is_a_failure(spark):
                    "c": ("certs_missing", "CERTS_MISSING", False)}
 
 
+def test_letters_of_a_large_run_share_files(spark):
+    """Made-up letters: each is stored once, under an address of its own, and none needs a file of its own."""
+    rows = spark.range(300).selectExpr(
+        "concat('n', id) notice_id", "'text' body", "'success' status", "'NONE' error_category", "concat('case', id) case_folder",
+        "'CR' letter_name", "concat('letter ', id) document", "array('x') bold_spans", "true sendable")
+    folder = tempfile.mkdtemp(prefix="letters-")
+    for _ in range(2):  # a run that is repeated replaces its letters
+        done = jobs.store_letters(rows, folder, "r1", dt.datetime.now(dt.timezone.utc), by_case=False).collect()
+    assert {r.letter_url.rpartition("#")[2] for r in done} == {r.notice_id for r in done} == {f"n{k}" for k in range(300)}
+    assert {r.status for r in done} == {"success"}
+    assert len({r.letter_url.rpartition("#")[0] for r in done}) <= 16
+    letters = spark.read.json(folder).select("notice_id", "document", "case_folder").collect()
+    assert sorted(letters) == sorted((f"n{k}", f"letter {k}", f"case{k}") for k in range(300))
+
+
 def test_retry_reruns_the_failed_cases_of_the_latest_run(spark, tiny):
     t = _tables(spark, tiny)
     case, notice = q.pending_cases_q(spark, tiny, days=90).select("case_no", "notice_id").first()
