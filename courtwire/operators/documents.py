@@ -3,6 +3,8 @@
 A number with one mistyped digit still finds its case if exactly one known
 number differs from it in one digit. Only numbers that aren't known
 themselves are tried with other digits, and each try is an equality join.
+The tries are dealt into parts of bounded size, so that a task's memory
+doesn't grow with the number of documents.
 """
 
 from __future__ import annotations
@@ -10,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtwire.sources.staging import stage
+
 #: Digits in each group of a case number, and what can stand between two groups.
 GROUPS = (7, 2, 4, 1, 2, 4)
 BETWEEN = "[-._ ]?"
 CASE_IN_NAME = "(?<![0-9])" + BETWEEN.join(f"[0-9]{{{n}}}" for n in GROUPS) + "(?![0-9])"
+#: Known numbers and tries that one task compares.
+COMPARED_AT_ONCE = 200_000
 EXACT, CORRECTED, AMBIGUOUS, UNKNOWN, NO_NUMBER = "exact", "corrected", "ambiguous", "unknown", "no_number"
 
 
@@ -41,6 +47,14 @@ def one_digit_off(digits: Column) -> Column:
         F.substr(digits, at + 1)))))
 
 
+def known_near(wrong: DataFrame, known: DataFrame) -> DataFrame:
+    """Each of the numbers ``_digits`` with every ``known`` number that differs from it in exactly one digit."""
+    tries = wrong.select("_digits", F.explode(one_digit_off(F.col("_digits"))).alias("known"))
+    parts = 1 + (known.count() + 9 * sum(GROUPS) * wrong.count()) // COMPARED_AT_ONCE
+    # Tries look small to the planner, which would send all of them to every task.
+    return tries.repartition(parts, "known").hint("merge").join(known.repartition(parts, "known"), "known")
+
+
 def match_documents(files: DataFrame, cases: DataFrame) -> DataFrame:
     """``files`` with ``match`` and ``case_digits``, the number of the known case that each file belongs to.
 
@@ -48,10 +62,11 @@ def match_documents(files: DataFrame, cases: DataFrame) -> DataFrame:
     their punctuation change nothing. Every file keeps its one row.
     """
     known = cases.select(case_digits(F.col("case_no")).alias("known")).where("known is not null").distinct()
+    known = stage(known, "known-numbers")
     named = files.withColumn("_digits", number_in_name(F.col("name")))
     numbers = named.select("_digits").where("_digits is not null").distinct()
-    wrong = numbers.join(known, numbers["_digits"] == known["known"], "left_anti")
-    near = wrong.select("_digits", F.explode(one_digit_off(F.col("_digits"))).alias("known")).join(known, "known")
+    wrong = stage(numbers.join(known, numbers["_digits"] == known["known"], "left_anti"), "unknown-numbers")
+    near = known_near(wrong, known)
     fits = near.groupBy("_digits").agg(F.count("*").alias("n"), F.min("known").alias("known"))
     found = numbers.join(known, numbers["_digits"] == known["known"]).select("_digits", F.lit(0).cast("long").alias("n"), "known").union(
         fits.select("_digits", "n", "known"))

@@ -44,6 +44,18 @@ def test_documents_find_their_case_despite_one_wrong_digit(spark):
     assert links == {1: "4", 2: "1", 3: "NAO_ENCONTRADO", 4: "NAO_ENCONTRADO"}
 
 
+def test_tries_with_other_digits_are_dealt_into_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(documents, "COMPARED_AT_ONCE", 400)
+    cases = [f"{k:07d}20268260100{k % 97:02d}" for k in range(0, 4000, 100)]
+    known = spark.createDataFrame([(c,) for c in cases], "known string")
+    wrong = spark.createDataFrame([(c[:-1] + str((int(c[-1]) + 1) % 10),) for c in cases], "_digits string")
+    near = documents.known_near(wrong, known)
+    want = {(w._digits, c) for w in wrong.collect() for c in cases if sum(a != b for a, b in zip(w._digits, c)) == 1}
+    rows = near.select("_digits", "known").collect()
+    assert {(r._digits, r.known) for r in rows} == want and len(rows) == len(want)
+    assert near.rdd.getNumPartitions() >= 180 * len(cases) // 400
+
+
 @pytest.mark.parametrize("cells", [4, 64])
 def test_nearest_ranks_equal_those_of_a_sorted_list(spark, cells):
     draw = random.Random(1)
