@@ -9,8 +9,9 @@ each other; blocks that some pages lack become optional groups. Each block of
 a page then belongs to a slot, and text that most articles have in one slot is
 the site's, not the article's.
 
-Layouts are merged a few dozen at a time and texts are counted by hash over
-all pages, so a site with very many pages is spread over all tasks.
+Layouts are merged a few dozen at a time, each different layout is placed in
+the wrapper once, and texts are counted by hash over all pages, so a site with
+very many pages is spread over all tasks.
 """
 
 from __future__ import annotations
@@ -18,8 +19,7 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
-from difflib import SequenceMatcher
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 from hashlib import blake2b
 from operator import xor
@@ -60,10 +60,13 @@ LABELS = HEADINGS | frozenset("dt th td caption summary legend".split())
 #: Text in fewer articles of a site isn't taken for a notice of the site.
 SEVERAL = 3
 WITNESSES = 3
-#: Blocks that can repeat together, and the longest layout that is aligned; in longer ones blocks are told apart by path.
+#: Numbers of blocks that can repeat together.
 PERIODS = range(1, 7)
-LONGEST = 400
+#: Layouts that one call merges, and layouts that one call places in a wrapper.
 LAYOUTS_AT_ONCE = 50
+PLACED_AT_ONCE = 500
+#: Bits of the table by which two layouts are aligned; longer ones are aligned half by half.
+TABLE_BITS = 1 << 28
 
 Block = tuple[str, str, int]
 
@@ -180,12 +183,16 @@ def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest())
 
 
+def _signed(hashes: list[int]) -> np.ndarray:
+    return np.array(hashes, dtype=np.uint64).view(np.int64)
+
+
 class Group:
     """A part of a layout: blocks of one path, or parts that come together."""
 
     __slots__ = ("label", "repeated", "optional", "parts", "blocks")
 
-    def __init__(self, label: str, repeated: bool = False, optional: bool = False, parts: tuple[Group, ...] = (), blocks=()):
+    def __init__(self, label: str | int, repeated: bool = False, optional: bool = False, parts: tuple[Group, ...] = (), blocks=()):
         self.label, self.repeated, self.optional, self.parts, self.blocks = label, repeated, optional, parts, list(blocks)
 
     def joined(self, other: Group, repeated: bool = False) -> Group:
@@ -197,7 +204,7 @@ class Group:
 
 
 def _together(parts: list[Group]) -> Group:
-    return Group("(" + " ".join(p.label for p in parts) + ")", parts=tuple(parts))
+    return Group("(" + " ".join(str(p.label) for p in parts) + ")", parts=tuple(parts))
 
 
 def _read_group(plain: list) -> Group:
@@ -237,131 +244,224 @@ def _extend(own: Group, more: Group) -> Group:
 
 def _gather(groups: list[Group], others: list[Group]) -> list[Group]:
     """Join parts that stand alone here but are a repeated group in the other layout."""
-    for wanted in (g for g in others if g.parts):
-        size, labels = len(wanted.parts), [p.label for p in wanted.parts]
-        at = 0
-        while at + size <= len(groups):
-            if [g.label for g in groups[at: at + size]] == labels:
-                groups = groups[:at] + [_together(groups[at: at + size])] + groups[at + size:]
-            at += 1
-    return groups
+    wanted = {tuple(p.label for p in g.parts) for g in others if g.parts}
+    sizes = sorted({len(labels) for labels in wanted}, reverse=True)
+    labels = [g.label for g in groups]
+    found, at = [], 0
+    while at < len(groups):
+        size = next((n for n in sizes if tuple(labels[at: at + n]) in wanted), 0)
+        found.append(_together(groups[at: at + size]) if size else groups[at])
+        at += size or 1
+    return found
 
 
-def _matches(a: list[Group], b: list[Group]) -> list[tuple[str, int, int, int, int]]:
-    return SequenceMatcher(None, [g.label for g in a], [g.label for g in b], autojunk=False).get_opcodes()
+def _table(a: list, b: list) -> Iterator[int]:
+    """For each beginning of ``a``, the places of ``b`` at which their longest common subsequence grows, as bits."""
+    places: dict = {}
+    for k, label in enumerate(b):
+        places[label] = places.get(label, 0) | 1 << k
+    every = (1 << len(b)) - 1
+    same = every
+    for label in a:
+        both = same & places.get(label, 0)
+        same = (same + both | same - both) & every
+        yield same ^ every
+
+
+def _lengths(a: list, b: list) -> np.ndarray:
+    """Length of the longest common subsequence of ``a`` and each beginning of ``b``."""
+    *_, last = _table(a, b)
+    grows = np.unpackbits(np.frombuffer(last.to_bytes(len(b) // 8 + 1, "little"), np.uint8), bitorder="little")
+    return np.concatenate([[0], np.cumsum(grows[: len(b)], dtype=np.int64)])
+
+
+def common(a: list, b: list, table_bits: int = TABLE_BITS) -> list[tuple[int, int]]:
+    """Places in ``a`` and ``b`` of a longest common subsequence."""
+    if len(a) > 1 and len(a) * len(b) > table_bits:
+        half = len(a) // 2
+        cut = int((_lengths(a[:half], b) + _lengths(a[:half - 1:-1], b[::-1])[::-1]).argmax())
+        after = common(a[half:], b[cut:], table_bits)
+        return common(a[:half], b[:cut], table_bits) + [(i + half, j + cut) for i, j in after]
+    table = list(_table(a, b))
+    found, end = [], len(b)
+    for i in reversed(range(len(a))):
+        end = (table[i] & (1 << end) - 1).bit_length()
+        if not end:
+            break
+        if not i or not table[i - 1] >> end - 1 & 1:
+            end -= 1
+            found.append((i, end))
+    return found[::-1]
+
+
+def _matches(a: list[Group], b: list[Group]) -> list[tuple[int, int]]:
+    both = {g.label for g in a} & {g.label for g in b}
+    of_a, of_b = ([k for k, g in enumerate(groups) if g.label in both] for groups in (a, b))
+    return [(of_a[i], of_b[j]) for i, j in common([a[k].label for k in of_a], [b[k].label for k in of_b])]
 
 
 def align(a: list[Group], b: list[Group]) -> list[Group]:
     """One layout that both fit: what only one of them has becomes optional."""
-    if max(len(a), len(b)) > LONGEST:
-        return min(a, b, key=len)
     a, b = _gather(a, b), _gather(b, a)
-    found = []
-    for kind, a1, a2, b1, b2 in _matches(a, b):
-        if kind == "equal":
-            found += [x.joined(y) for x, y in zip(a[a1:a2], b[b1:b2])]
-        else:
-            found += [Group(g.label, g.repeated, True, g.parts) for g in a[a1:a2] + b[b1:b2]]
+    found: list[Group] = []
+    after_a = after_b = 0
+    for i, j in [*_matches(a, b), (len(a), len(b))]:
+        found += [Group(g.label, g.repeated, True, g.parts) for g in a[after_a:i] + b[after_b:j]]
+        if i < len(a):
+            found.append(a[i].joined(b[j]))
+        after_a, after_b = i + 1, j + 1
     return found
 
 
-def layout(article: list[Block]) -> list[Group]:
-    return fold([Group(path, blocks=[k]) for k, (path, _, _) in enumerate(article)])
+def layout(article: list[tuple]) -> list[Group]:
+    """The folded layout of blocks, whose first item is their path."""
+    return fold([Group(block[0], blocks=[k]) for k, block in enumerate(article)])
+
+
+def _write(groups: list[Group]) -> str:
+    return json.dumps([g.plain() for g in groups])
 
 
-@lru_cache(maxsize=256)
-def _wrapper(text: str | None) -> list[Group]:
-    return [_read_group(g) for g in json.loads(text or "[]")]
+def _read(wrapper: str) -> list[Group]:
+    return [_read_group(g) for g in json.loads(wrapper)]
 
 
-def slots(article: list[Block], wrapper: str | None) -> list[str]:
-    """The slot of each block in the site's wrapper; a block that doesn't fit has its path only."""
-    found = [path for path, _, _ in article]
-    own, site = layout(article), _wrapper(wrapper)
+def _paths(groups: Iterable[Group]) -> set:
+    return set().union(*(_paths(g.parts) if g.parts else {g.label} for g in groups))
+
+
+def slots(paths: list[int], wrapper: list[Group], known: set[int]) -> list[str]:
+    """The slot of each block in the site's wrapper, which has the ``known`` paths; a block that doesn't fit has its path only."""
+    found = [str(path) for path in paths]
+    at = [k for k, path in enumerate(paths) if path in known]
 
     def place(group: Group, slot: str) -> None:
         for k in group.blocks:
-            found[k] = f"{slot} {found[k]}"
+            found[at[k]] = f"{slot} {found[at[k]]}"
         for k, part in enumerate(group.parts):
             place(part, f"{slot}.{k}")
 
-    if max(len(own), len(site)) <= LONGEST:
-        own = _gather(own, site)
-        for kind, a1, a2, b1, _ in _matches(own, site):
-            if kind == "equal":
-                for k in range(a2 - a1):
-                    place(own[a1 + k], str(b1 + k))
+    own = _gather(layout([(paths[k],) for k in at]), wrapper)
+    for i, j in _matches(own, wrapper):
+        place(own[i], str(j))
     return found
 
 
-def wrappers(pages: DataFrame) -> DataFrame:
-    """``site`` and its ``wrapper``, from the layouts of all rows of ``pages(site, html)``."""
+def read_articles(pages: DataFrame) -> DataFrame:
+    """The blocks of every page's article, by hash, from ``pages(page, site, html)``.
+
+    ``paths``, ``texts`` and ``others`` have an item for each block; ``others``
+    stands for the other texts of the article and ``every`` for all of them.
+    ``layout`` is the same for pages of a site with the same paths.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [json.dumps([g.plain() for g in layout(article_blocks(blocks(page.as_py())))]) for page in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], ["site", "wrapper"])
+            paths, texts, others, every, ends = [], [], [], [], [0]
+            for page in batch.column(2):
+                article = article_blocks(blocks(page.as_py()))
+                own = [_hash(text) for _, text, _ in article]
+                least = sorted(set(own))[: WITNESSES + 1]
+                of_path = {path: _hash(path) for path, _, _ in article}
+                paths += [of_path[path] for path, _, _ in article]
+                texts += own
+                others += [reduce(xor, [h for h in least if h != text][:WITNESSES], 0) for text in own]
+                every.append(reduce(xor, least, 0))
+                ends.append(len(texts))
+            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(_signed(x))) for x in (paths, texts, others)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists, pa.array(_signed(every))],
+                                             ["page", "site", "paths", "texts", "others", "every"])
 
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        merged = reduce(align, ([_read_group(g) for g in json.loads(text)] for text in sorted(rows["wrapper"])))
-        return pd.DataFrame({"site": rows["site"].iloc[:1], "wrapper": [json.dumps([g.plain() for g in merged])]})
+    found = pages.mapInArrow(read, "page long, site string, paths array<long>, texts array<long>, others array<long>, every long")
+    return stage(found.withColumn("layout", F.xxhash64("site", "paths")), "articles")
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal ``rows`` out by site and share; given a number, Spark doesn't gather such small rows with much work into one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "site", "share")
 
-    found = stage(pages.mapInArrow(read, "site string, wrapper string").distinct(), "layouts")
+
+def wrappers(layouts: DataFrame) -> DataFrame:
+    """``site`` and its ``wrapper``, from all ``layouts(site, layout, paths, n)`` that ``n`` pages have.
+
+    Paths that fewer than ``SEVERAL`` pages of a site have, as with a heading
+    whose id only one page has, can't hold text that several articles share,
+    and are left out.
+    """
+
+    @F.pandas_udf("string")
+    def folded(paths: pd.Series) -> pd.Series:
+        return pd.Series([_write(layout([(path,) for path in own.tolist()])) for own in paths], dtype=object)
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        merged = reduce(align, map(_read, sorted(rows["wrapper"])))
+        return pd.DataFrame({"site": rows["site"].iloc[:1], "wrapper": [_write(merged)]})
+
+    used = layouts.select("site", "layout", "n", F.posexplode("paths").alias("at", "path"))
+    several = used.select("site", "layout", "path", "n").distinct().groupBy("site", "path").agg(
+        F.sum("n").alias("pages")).where(F.col("pages") >= SEVERAL).select("site", "path")
+    paths = used.join(several, ["site", "path"]).groupBy("site", "layout").agg(
+        F.sort_array(F.collect_list(F.struct("at", "path"))).alias("blocks")).select("site", F.col("blocks.path").alias("paths"))
+    found = stage(paths.distinct().select("site", folded("paths").alias("wrapper")).distinct(), "layouts")
     while True:
         most = found.groupBy("site").count().agg(F.max("count")).first()[0] or 0
         if most <= 1:
             return found
         share = F.pmod(F.xxhash64("wrapper"), F.lit(-(-most // LAYOUTS_AT_ONCE)))
-        found = stage(found.groupBy("site", share.alias("share")).applyInPandas(merge, "site string, wrapper string"), "wrappers")
+        found = stage(_spread(found.withColumn("share", share)).groupBy("site", "share").applyInPandas(
+            merge, "site string, wrapper string"), "wrappers")
+
 
+def layout_slots(layouts: DataFrame, inferred: DataFrame) -> DataFrame:
+    """Each ``layout`` with the hashes of its blocks' ``slots``; a wrapper is sent with many layouts, not with each page."""
 
-def shared_texts(pages: DataFrame) -> DataFrame:
-    """``site`` and the hashes of the texts that its articles ``share`` in a slot, from ``pages(site, wrapper, html)``.
+    def place(rows: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(rows) and len(own):
+            site, wrapper = own["site"].iloc[0], _read(own["wrapper"].iloc[0])
+            known = _paths(wrapper)
+            found = [(key, _signed([_hash(f"{site}\n{slot}") for slot in slots(paths.tolist(), wrapper, known)]))
+                     for key, paths in zip(rows["layout"], rows["paths"])]
+        return pd.DataFrame(found, columns=["layout", "slots"])
+
+    shares = layouts.groupBy("site").agg(F.ceil(F.count("*") / PLACED_AT_ONCE).alias("shares"))
+    rows = layouts.join(shares, "site").select("site", "layout", "paths", F.pmod("layout", "shares").alias("share"))
+    numbers = F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)
+    sent = inferred.join(shares, "site").select("site", "wrapper", F.explode(numbers).alias("share"))
+    return stage(_spread(rows).groupBy("site", "share").cogroup(_spread(sent).groupBy("site", "share")).applyInPandas(
+        place, "layout long, slots array<long>"), "slots")
+
+
+def shared_blocks(articles: DataFrame, placed: DataFrame) -> DataFrame:
+    """``page`` and the places of its blocks whose text most articles of the site have in the same slot, as ``shared``.
+
+    The path alone counts as a slot too, since articles that differ much can have one notice in several slots.
 
     For each text, articles count once if the ``WITNESSES`` least hashes of
     their other texts are the same. That holds for most near copies, so
     copied articles don't turn into notices, but not for articles that share
     their notices only.
     """
+    used = articles.join(placed, "layout").select(
+        "site", "page", "every", F.posexplode(F.arrays_zip("slots", "paths", "texts", "others")).alias("at", "block")).select(
+        "page", "every", "at", F.explode(F.array("block.slots", F.xxhash64("site", "block.paths"))).alias("slot"),
+        F.col("block.texts").alias("text"), F.col("block.others").alias("others"))
+    uses = used.select("slot", "text", "others").distinct().groupBy("slot", "text").agg(
+        F.count("*").alias("n")).where(F.col("n") >= SEVERAL)
+    of = used.select("slot", "every").distinct().groupBy("slot").agg(F.count("*").alias("of"))
+    shared = stage(uses.join(of, "slot").where("2 * n > of").select("slot", "text"), "shared-texts")
+    return stage(used.join(shared, ["slot", "text"]).groupBy("page").agg(F.collect_set("at").alias("shared")), "shared-blocks")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, hashes = [], []
-            for k, (wrapper, page) in enumerate(zip(batch.column(1), batch.column(2))):
-                article = article_blocks(blocks(page.as_py()))
-                if not article:
-                    continue
-                found = set(zip(slots(article, wrapper.as_py()), (text for _, text, _ in article)))
-                by_text = {text: _hash(text) for _, text in found}
-                least = sorted(by_text.values())[: WITNESSES + 1]
-                at = {slot: _hash(slot) for slot, _ in found}
-                # Text 0 stands for the slot itself.
-                made = [(h, 0, reduce(xor, least)) for h in at.values()]
-                made += [(at[s], _hash(f"{s}\n{t}"), reduce(xor, [h for h in least if h != by_text[t]][:WITNESSES], 0)) for s, t in found]
-                rows += [k] * len(made)
-                hashes += made
-            columns = np.array(hashes, dtype=np.uint64).reshape(-1, 3).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int32())), *(pa.array(columns[:, k].copy()) for k in range(3))],
-                ["site", "slot", "text", "page"])
-
-    uses = pages.mapInArrow(run, "site string, slot long, text long, page long").distinct().groupBy(
-        "site", "slot", "text").agg(F.count("*").alias("n")).where(F.col("n") >= SEVERAL)
-    uses = stage(uses, "texts")
-    of = uses.where("text = 0").select("site", "slot", F.col("n").alias("of"))
-    return uses.where("text != 0").join(of, ["site", "slot"]).where("2 * n > of").groupBy("site").agg(
-        F.collect_list("text").alias("shared"))
-
-
-def own_text(article: list[Block], wrapper: str | None, shared: set[int]) -> list[str]:
-    """The texts of an article without those that the site's articles share.
+
+def own_text(article: list[Block], shared: set[int]) -> list[str]:
+    """The texts of an article without the blocks that the site's articles share.
 
     Headings and labels can be the same everywhere; they stay if text of the article follows them.
     """
     kept: list[str] = []
     waiting: list[str] = []
-    for (path, text, _), slot in zip(article, slots(article, wrapper)):
-        if _hash(f"{slot}\n{text}") not in shared:
+    for k, (path, text, _) in enumerate(article):
+        if k not in shared:
             kept += [*waiting, text]
             waiting = []
         elif path.rpartition("/")[2].partition(".")[0] in LABELS:
@@ -381,22 +481,22 @@ def main_text(pages: DataFrame) -> DataFrame:
     url form one site. Every row gives one row.
     """
     site = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1)), F.lit(""))
-    wanted = pages.select("page_id", "url", site.alias("site"), F.col("html").cast("string").alias("html"))
-    inferred = wrappers(wanted.select("site", "html"))
-    shared = shared_texts(wanted.join(inferred, "site").select("site", "wrapper", "html"))
-    # Only sites that share text need their wrapper again.
-    known = stage(shared.join(inferred, "site"), "shared-texts")
+    wanted = pages.select("page_id", "url", site.alias("site"), F.col("html").cast("string").alias("html")).withColumn(
+        "page", F.xxhash64("site", "html"))
+    articles = read_articles(wanted.select("page", "site", "html"))
+    layouts = stage(articles.groupBy("site", "layout").agg(F.first("paths").alias("paths"), F.count("*").alias("n")), "page-layouts")
+    shared = shared_blocks(articles, layout_slots(layouts, wrappers(layouts)))
 
-    def text_of(page: str | None, wrapper: str | None, left_out: np.ndarray | None) -> str:
+    def text_of(page: str | None, left_out: np.ndarray | None) -> str:
         article = article_blocks(blocks(page))
         texts = [text for _, text, _ in article]
         if left_out is not None:
-            texts = own_text(article, wrapper, set(left_out.view(np.uint64).tolist())) or texts
+            texts = own_text(article, set(left_out.tolist())) or texts
         return "\n".join(texts)
 
     @F.pandas_udf("string")
-    def article(page: pd.Series, wrapper: pd.Series, left_out: pd.Series) -> pd.Series:
-        return pd.Series([text_of(*row) for row in zip(page, wrapper, left_out)], dtype=object)
+    def article(page: pd.Series, left_out: pd.Series) -> pd.Series:
+        return pd.Series([text_of(*row) for row in zip(page, left_out)], dtype=object)
 
-    texts = wanted.join(known, "site", "left").select("page_id", "url", article("html", "wrapper", "shared").alias("text"))
+    texts = wanted.join(shared, "page", "left").select("page_id", "url", article("html", "shared").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))

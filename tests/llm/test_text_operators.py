@@ -6,6 +6,7 @@ All texts, credentials among them, are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -319,6 +320,36 @@ def test_near_copies_of_a_page_keep_their_text(spark):
     assert page_texts(spark, *bodies) == ["\n".join(paragraphs) for paragraphs in texts]
 
 
+@pytest.mark.parametrize("sections", [5, 500])
+def test_long_layouts_are_aligned_like_short_ones(spark, sections):
+    names = ["".join(letters) for letters in itertools.islice(itertools.product("bcdfghjklm", repeat=3), sections)]
+    long = "".join(f"<div class={name}>Part {name} of {{0}}.</div>" for name in names)
+    bodies = [f"<article><p>Story {{0}}.</p>{long}{'<h3>Club</h3><p>Join our club today!</p>' * (k < 3)}</article>".format(k)
+              for k in range(8)]
+    assert page_texts(spark, *bodies) == ["\n".join([f"Story {k}.", *(f"Part {name} of {k}." for name in names)]) for k in range(8)]
+
+
+def test_paths_of_single_pages_stay_out_of_the_wrapper(spark):
+    rows = [("s", k, [1, 2, 100 + k, 2, 3], 1) for k in range(60)]
+    found = pages.wrappers(spark.createDataFrame(rows, "site string, layout long, paths array<long>, n long")).collect()
+    assert [[g.label for g in pages._read(r.wrapper)] for r in found] == [[1, 2, 3]]
+
+
+@pytest.mark.parametrize("table_bits", [pages.TABLE_BITS, 40, 0])
+def test_common_subsequence_is_a_longest_one(table_bits):
+    draw = random.Random(3)
+    for _ in range(300):
+        a, b = ([draw.choice("abcd") for _ in range(draw.randrange(20))] for _ in range(2))
+        longest = [0] * (len(b) + 1)
+        for x in a:
+            before = longest[:]
+            for j, y in enumerate(b):
+                longest[j + 1] = before[j] + 1 if x == y else max(before[j + 1], longest[j])
+        found = pages.common(a, b, table_bits)
+        assert len(found) == longest[-1] and all(a[i] == b[j] for i, j in found)
+        assert all(i < k and j < n for (i, j), (k, n) in zip(found, found[1:]))
+
+
 def test_repeated_blocks_become_groups_and_missing_ones_optional():
     def plain(groups):
         return " ".join(g.label + "+" * g.repeated + "?" * g.optional for g in groups)
